@@ -123,6 +123,6 @@ def dedup_by_id(raw: DataFrame) -> DataFrame:
     in full.
     """
     return (raw.groupBy("id")
-            .agg(F.any_value(F.col("user.screen_name"), ignoreNulls=True).alias("username"),
-                 F.any_value("created_at", ignoreNulls=True).alias("created_at"),
+            .agg(F.max(F.col("user.screen_name")).alias("username"),
+                 F.max("created_at").alias("created_at"),
                  F.count(F.lit(1)).alias("copies")))
