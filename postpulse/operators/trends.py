@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.text import keyword_form, tokenize, watch_form
 from postpulse.operators.enrich import mentions_of
+from postpulse.operators.materialize import cut
 from postpulse.operators.rank import rank_within_window
-from postpulse.operators.windows import origin_hour, spread_to_sliding, with_day, with_hour
+from postpulse.operators.windows import spread_to_sliding, with_day, with_hour
 from postpulse.vocab import STOP_WORDS, WATCHLIST
 
 WINDOW_COLS = ("window_start", "window_end")
@@ -93,8 +94,12 @@ def watchlist_counts(posts: DataFrame, terms: tuple[str, ...] = WATCHLIST) -> Da
 
 def user_hour_counts(posts: DataFrame) -> DataFrame:
     """Posts per (hour, author) for authored posts: the input of every 12-hour report."""
-    return (with_hour(posts.filter(F.col("username").isNotNull()))
-            .groupBy("window_start", F.col("username").alias("item"))
+    return _all_user_hours(posts).filter(F.col("item").isNotNull())
+
+
+def _all_user_hours(posts: DataFrame) -> DataFrame:
+    # Authorless posts are kept here (item null): they still fix the origin hour.
+    return (with_hour(posts).groupBy("window_start", F.col("username").alias("item"))
             .agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -103,8 +108,17 @@ def user_counts(posts: DataFrame, size_hours: int = 12) -> DataFrame:
 
     The origin is the hour of the earliest timed post, authored or not.
     """
-    hourly = user_hour_counts(posts)
-    spread = spread_to_sliding(hourly, origin_hour(posts), size_hours)
+    return user_counts_from_hours(_all_user_hours(posts), size_hours)
+
+
+def user_counts_from_hours(hourly_all: DataFrame, size_hours: int = 12) -> DataFrame:
+    """Sliding-window author counts from (hour, author-or-null, n) rows.
+
+    The origin is read from the same per-hour rows, so a checkpointed input is
+    all the plan needs.
+    """
+    origin = hourly_all.agg(F.min("window_start")).scalar()
+    spread = spread_to_sliding(hourly_all.filter(F.col("item").isNotNull()), origin, size_hours)
     return spread.groupBy(*WINDOW_COLS, "item").agg(F.sum("n").alias("n"))
 
 
@@ -141,11 +155,14 @@ def top_users(posts: DataFrame, k: int = 10, ascending: bool = False,
               size_hours: int = 12) -> DataFrame:
     """The k most (or, with ``ascending``, least) active authors per sliding window.
 
-    The participant count is its own aggregate joined to the ranked rows, so
-    the top-k keeps its partial limit before the shuffle and no window's full
-    author list ever meets in one task.
+    Posts are first counted per (hour, author) and that much smaller table is
+    checkpointed, so the posts are scanned once although the origin, the
+    ranking and the participant count all read it.  The participant count is
+    its own aggregate joined to the ranked rows: the top-k keeps its partial
+    limit before the shuffle and no window's author list meets in one task.
     """
-    counts = user_counts(posts, size_hours)
+    hourly_all = cut(_all_user_hours(posts))
+    counts = user_counts_from_hours(hourly_all, size_hours)
     ranked = rank_within_window(counts, k, ascending=ascending)
     participants = participant_counts(counts)
     return (ranked.join(participants, list(WINDOW_COLS))

@@ -9,19 +9,16 @@ from pyspark.sql.window import Window
 from postpulse.operators import graph
 from postpulse.operators.enrich import hashtags_of
 from postpulse.plans.archive_reports import archive
-from postpulse.session import work_dir
 
 
 def repost_author_rank(spark: SparkSession, base: str) -> DataFrame:
     """PageRank of authors over the weighted repost graph, run to a fixed point."""
-    work_dir(spark)
     ranks = graph.pagerank(graph.repost_edges(archive(spark, base)))
     return ranks.select(F.col("node").alias("username"), "score")
 
 
 def hashtag_cooccurrence_components(spark: SparkSession, base: str) -> DataFrame:
     """Connected components of hashtags linked by appearing in the same post."""
-    work_dir(spark)
     raw = archive(spark, base)
     nodes = raw.select(F.explode(hashtags_of()).alias("node")).distinct()
     labels = graph.connected_components(nodes, graph.tag_links(raw))
@@ -31,7 +28,6 @@ def hashtag_cooccurrence_components(spark: SparkSession, base: str) -> DataFrame
 
 def mention_communities(spark: SparkSession, base: str) -> DataFrame:
     """Communities of accounts that mention one another, by label propagation."""
-    work_dir(spark)
     labels = graph.label_propagation(graph.mention_links(archive(spark, base)))
     sizes = labels.groupBy("community").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "community").select(F.col("node").alias("username"), "community", "size")
