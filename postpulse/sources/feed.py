@@ -44,7 +44,9 @@ def line_kind(msg: Column, line: Column) -> Column:
 def quarantine_reason(msg: Column, line: Column) -> Column:
     """Why a non-post line was set aside."""
     return (F.when(F.trim(F.coalesce(line, F.lit(""))) == "", F.lit("empty"))
-            .when(msg.isNull() | msg[CORRUPT].isNotNull(), F.lit("malformed"))
+            .when((msg.isNull() | msg[CORRUPT].isNotNull()) & F.get_json_object(line, "$").isNull(),
+                  F.lit("malformed"))
+            .when(msg.isNull() | msg[CORRUPT].isNotNull(), F.lit("wrong_field_type"))
             .when(~line.rlike(_OBJECT_SHAPE), F.lit("not_object"))
             .when(msg["limit"].isNotNull(), F.lit("limit_notice"))
             .when(msg["delete"].isNotNull(), F.lit("delete_notice"))

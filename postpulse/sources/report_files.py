@@ -44,7 +44,8 @@ def read_result_csv(spark: SparkSession, path: str, reports: tuple[str, ...] = R
 
     The header line is skipped whichever date name it uses.  Fields are read
     with quote handling (quoted commas, doubled quotes, quoted line breaks);
-    an empty field stays an empty string.  A record that does not hold exactly
+    an empty field stays an empty string.  A fifth field is detected when it
+    is not empty.  A record that does not hold exactly
     four fields, or whose count is not an integer, is flagged ``malformed``
     and its other fields are null, instead of failing the read.
     """
@@ -63,5 +64,6 @@ def read_result_csv(spark: SparkSession, path: str, reports: tuple[str, ...] = R
     n = F.col("count").try_cast("bigint")
     four_fields = F.col("count").isNotNull() & F.col("_extra").isNull()
     malformed = ~(four_fields & n.isNotNull())
-    keep = [F.when(~malformed, F.col(c)).alias(c) for c in ("csv_date", "csv_time", "item")]
+    # In a well-formed record an empty field is an empty string, quoted or not.
+    keep = [F.when(~malformed, F.coalesce(F.col(c), F.lit(""))).alias(c) for c in ("csv_date", "csv_time", "item")]
     return out.select("report", *keep, F.when(~malformed, n).alias("n"), malformed.alias("malformed"))
