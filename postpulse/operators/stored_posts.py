@@ -25,7 +25,7 @@ def store_posts(raw: DataFrame, path: str) -> None:
         "id", "created_at", ts.alias("created_ts"), F.to_date(ts).alias("created_date"),
         F.col("user.screen_name").alias("username"), resolve_full_text().alias("full_text"),
         hashtags_of().alias("hashtags"))
-    enriched.write.mode("overwrite").partitionBy("created_date").parquet(path)
+    enriched.write.partitionBy("created_date").parquet(path)
 
 
 def stored_posts(spark: SparkSession, path: str) -> DataFrame:

@@ -45,7 +45,7 @@ post_lines AS (SELECT seq, received_at, line, CAST(json_extract(line, '$.id') AS
 def parse_feed_lines(spark: SparkSession, base: str) -> DataFrame:
     """Post lines as typed rows; other lines go to a quarantine table with a reason."""
     lines = feed_lines(spark, base)
-    feed.quarantined_lines(lines).write.mode("overwrite").parquet(fresh_path(spark, "quarantine"))
+    feed.quarantined_lines(lines).write.parquet(fresh_path(spark, "quarantine"))
     return feed.post_rows(feed.feed_posts(lines))
 
 
@@ -148,8 +148,8 @@ def apply_delete_notices(spark: SparkSession, base: str) -> DataFrame:
     notices = feed.delete_notices(feed_lines(spark, base))
     kept, purged = maintenance.purge_deleted(archive(spark, base), notices)
     kept_path, purged_path = fresh_path(spark, "archive-purged"), fresh_path(spark, "purged-ids")
-    kept.write.mode("overwrite").parquet(kept_path)
-    purged.write.mode("overwrite").parquet(purged_path)
+    kept.write.parquet(kept_path)
+    purged.write.parquet(purged_path)
     return spark.read.parquet(kept_path).select("id")
 
 
@@ -164,9 +164,9 @@ def upsert_posts_by_id(spark: SparkSession, base: str) -> DataFrame:
     posts = feed.feed_posts(feed_lines(spark, base))
     first = fresh_path(spark, "posts-by-id")
     maintenance.upsert_posts(maintenance.keyed_archive(archive(spark, base)), posts) \
-        .write.mode("overwrite").parquet(first)
+        .write.parquet(first)
     second = fresh_path(spark, "posts-by-id")
-    maintenance.upsert_posts(spark.read.parquet(first), posts).write.mode("overwrite").parquet(second)
+    maintenance.upsert_posts(spark.read.parquet(first), posts).write.parquet(second)
     return spark.read.parquet(second)
 
 
@@ -193,16 +193,16 @@ def merge_hourly_counts(spark: SparkSession, base: str) -> DataFrame:
     the fold runs twice over the same lines, and the second adds nothing.
     """
     counts_path, applied_path = fresh_path(spark, "hourly-tag-counts"), fresh_path(spark, "applied-seqs")
-    _hashtag_hour_counts(archive(spark, base)).write.mode("overwrite").parquet(counts_path)
-    spark.createDataFrame([], "seq bigint").write.mode("overwrite").parquet(applied_path)
+    _hashtag_hour_counts(archive(spark, base)).write.parquet(counts_path)
+    spark.createDataFrame([], "seq bigint").write.parquet(applied_path)
     posts = feed.feed_posts(feed_lines(spark, base))
     for _ in range(2):
         counts, applied = maintenance.fold_counts(spark.read.parquet(counts_path),
                                                   spark.read.parquet(applied_path), posts,
                                                   _hashtag_hour_counts)
         counts_path, applied_path = fresh_path(spark, "hourly-tag-counts"), fresh_path(spark, "applied-seqs")
-        counts.write.mode("overwrite").parquet(counts_path)
-        applied.write.mode("overwrite").parquet(applied_path)
+        counts.write.parquet(counts_path)
+        applied.write.parquet(applied_path)
     return spark.read.parquet(counts_path)
 
 

@@ -123,7 +123,7 @@ def write_report_csv(spark: SparkSession, base: str) -> DataFrame:
     records = rv.csv_records(ranked_reports(spark, base))
     path = fresh_path(spark, "report-csv")
     records_path = fresh_path(spark, "report-csv-records")
-    records.write.mode("overwrite").parquet(records_path)
+    records.write.parquet(records_path)
     stored = spark.read.parquet(records_path)
     report_files.write_csv_reports(stored, path)
     return stored
@@ -150,7 +150,7 @@ def render_text_reports(spark: SparkSession, base: str) -> DataFrame:
     posts = ar.timed(spark, base)
     lines = rv.text_lines(rv.four_reports(posts, 10), rv.report_windows(posts))
     lines_path = fresh_path(spark, "report-lines")
-    lines.write.mode("overwrite").parquet(lines_path)
+    lines.write.parquet(lines_path)
     stored = spark.read.parquet(lines_path)
     report_files.write_text_reports(stored, fresh_path(spark, "report-text"))
     return stored
@@ -191,7 +191,7 @@ def store_enriched_posts(spark: SparkSession, base: str) -> DataFrame:
     """Write the enriched archive once, partitioned by posting date; return the dated rows."""
     path = fresh_path(spark, "enriched-posts")
     sp.store_posts(ar.archive(spark, base), path)
-    sp.stored_rejects(spark, path).write.mode("overwrite").parquet(fresh_path(spark, "rejected-posts"))
+    sp.stored_rejects(spark, path).write.parquet(fresh_path(spark, "rejected-posts"))
     return sp.stored_posts(spark, path)
 
 
@@ -212,10 +212,10 @@ def run_trend_reports(spark: SparkSession, raw: DataFrame, out: str, k: int = 10
     sp.store_posts(raw, f"{out}/posts")
     posts = sp.stored_posts(spark, f"{out}/posts")
     rejects = sp.stored_rejects(spark, f"{out}/posts")
-    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    rejects.write.parquet(f"{out}/rejects")
     (spark.read.parquet(f"{out}/rejects").agg(F.count(F.lit(1)).alias("rejected"))
-     .write.mode("overwrite").parquet(f"{out}/summary"))
-    rv.four_reports(posts, k).write.mode("overwrite").parquet(f"{out}/ranked")
+     .write.parquet(f"{out}/summary"))
+    rv.four_reports(posts, k).write.parquet(f"{out}/ranked")
     ranked = spark.read.parquet(f"{out}/ranked")
     report_files.write_csv_reports(rv.csv_records(ranked), f"{out}/csv")
     report_files.write_text_reports(rv.text_lines(ranked, rv.report_windows(posts)), f"{out}/text")

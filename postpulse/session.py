@@ -8,7 +8,6 @@ shared file system, so a lost executor never takes written data with it.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -51,7 +50,7 @@ def work_dir(spark: SparkSession) -> str:
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
-        configured = spark.sparkContext._conf.get(CHECKPOINT_CONF, None)
+        configured = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
         configured = tempfile.mkdtemp(prefix="postpulse-")
         spark.conf.set(CHECKPOINT_CONF, configured)
@@ -61,9 +60,9 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
-    """A new, unused path below the work folder for one run's output."""
-    base = work_dir(spark)
-    path = f"{base}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A new, unused path below the work folder for one run's output.
+
+    The path does not exist yet, so writers use Spark's default mode and
+    never replace anything.
+    """
+    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"

@@ -26,7 +26,7 @@ CSV_READ_SCHEMA = T.StructType([
 def _write_ordered_text(rows: DataFrame, order: str, path: str) -> None:
     (rows.repartition("report").sortWithinPartitions("report", order)
      .select("report", F.col(rows.columns[-1]).alias("value"))
-     .write.mode("overwrite").partitionBy("report").text(path))
+     .write.partitionBy("report").text(path))
 
 
 def write_csv_reports(records: DataFrame, path: str) -> None:

@@ -10,7 +10,8 @@ then across buckets, so no step sorts a whole batch in one task.
 Each batch writes its counted posts' partial counts to ``deltas``; an hour is
 final once the newest time minus ``delay`` passes its end, and the batch that
 makes it final writes its result to ``final``.  Every write goes to a folder
-named by the batch id and replaces it, so a replayed batch changes nothing.
+named by the batch id below the job's own output folder; a replay of that
+batch after a failure replaces the folder, so it changes nothing.
 """
 
 from __future__ import annotations
