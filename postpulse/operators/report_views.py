@@ -52,18 +52,24 @@ def four_reports(posts: DataFrame, k: int = 10) -> DataFrame:
             .unionByName(tag(trends.top_users(posts, k), "users")))
 
 
-def report_windows(posts: DataFrame) -> DataFrame:
+def report_windows(posts: DataFrame, ranked: DataFrame | None = None) -> DataFrame:
     """Every window that gets a heading: report, window_start, window_end, participants.
 
     Hourly reports head every hour with posts; the user report heads every
-    12-hour window with an authored post.
+    12-hour window with an authored post.  Each such window has at least one
+    ranked author, so when the ranked reports are at hand its windows and
+    participant counts are read from them instead of counted again.
     """
     hours = windows.posts_per_hour(posts).select("window_start", "window_end")
     hourly = [hours.select(F.lit(r).alias("report"), "window_start", "window_end",
                            F.lit(None).cast("bigint").alias("participants"))
               for r in ("hashtags", "keywords", "watchlist")]
-    users = trends.participant_counts(trends.user_counts(posts, 12)).select(
-        F.lit("users").alias("report"), "window_start", "window_end", "participants")
+    if ranked is not None:
+        users = (ranked.filter(F.col("report") == "users")
+                 .select("report", "window_start", "window_end", "participants").distinct())
+    else:
+        users = trends.participant_counts(trends.user_counts(posts, 12)).select(
+            F.lit("users").alias("report"), "window_start", "window_end", "participants")
     out = hourly[0]
     for df in hourly[1:] + [users]:
         out = out.unionByName(df)

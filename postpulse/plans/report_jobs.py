@@ -148,7 +148,8 @@ FROM ({FOUR_REPORTS_SQL})"""
 def render_text_reports(spark: SparkSession, base: str) -> DataFrame:
     """Render the four text reports, write one file per report, and return the lines."""
     posts = ar.timed(spark, base)
-    lines = rv.text_lines(rv.four_reports(posts, 10), rv.report_windows(posts))
+    ranked = rv.four_reports(posts, 10)
+    lines = rv.text_lines(ranked, rv.report_windows(posts, ranked))
     lines_path = fresh_path(spark, "report-lines")
     lines.write.parquet(lines_path)
     stored = spark.read.parquet(lines_path)
@@ -218,7 +219,7 @@ def run_trend_reports(spark: SparkSession, raw: DataFrame, out: str, k: int = 10
     rv.four_reports(posts, k).write.parquet(f"{out}/ranked")
     ranked = spark.read.parquet(f"{out}/ranked")
     report_files.write_csv_reports(rv.csv_records(ranked), f"{out}/csv")
-    report_files.write_text_reports(rv.text_lines(ranked, rv.report_windows(posts)), f"{out}/text")
+    report_files.write_text_reports(rv.text_lines(ranked, rv.report_windows(posts, ranked)), f"{out}/text")
     return ranked
 
 
