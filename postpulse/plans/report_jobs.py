@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from postpulse.operators import report_views as rv
 from postpulse.operators import stored_posts as sp
+from postpulse.operators.materialize import cut
 from postpulse.operators.rank import rank_within_window
 from postpulse.plans import archive_reports as ar
 from postpulse.plans.sql_fragments import POSTS
@@ -148,7 +149,7 @@ FROM ({FOUR_REPORTS_SQL})"""
 def render_text_reports(spark: SparkSession, base: str) -> DataFrame:
     """Render the four text reports, write one file per report, and return the lines."""
     posts = ar.timed(spark, base)
-    ranked = rv.four_reports(posts, 10)
+    ranked = cut(rv.four_reports(posts, 10))
     lines = rv.text_lines(ranked, rv.report_windows(posts, ranked))
     lines_path = fresh_path(spark, "report-lines")
     lines.write.parquet(lines_path)
