@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.operators import enrich, trends, windows
+from postpulse.operators.materialize import balance_scan
 from postpulse.plans.sql_fragments import (CREATED_TS, POSTS, STOP_WORDS_LIST, TOKEN, WATCHLIST_VALUES,
                                            keyword_form, watch_form)
 from postpulse.session import use_utc
@@ -18,8 +19,8 @@ from postpulse.tables import read_table
 
 
 def archive(spark: SparkSession, base: str) -> DataFrame:
-    """The stored post archive."""
-    return read_table(use_utc(spark), base, "tweets")
+    """The stored post archive, spread over all cores if its files split too little."""
+    return balance_scan(read_table(use_utc(spark), base, "tweets"))
 
 
 def timed(spark: SparkSession, base: str) -> DataFrame:
