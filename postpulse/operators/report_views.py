@@ -164,14 +164,20 @@ def text_lines(ranked: DataFrame, headed: DataFrame, ascii_only: bool = False) -
     return _numbered(heads.unionByName(items), "rank", "line_no", 1).select("report", "line_no", "line")
 
 
-def tree_windows(ranked: DataFrame, leaf_size: int = LEAF_SIZE) -> DataFrame:
+def _size(leaf_size: int | str) -> Column:
+    """A leaf's size: a constant (the charts use 100) or a column such as ``n``."""
+    if isinstance(leaf_size, str):
+        return F.col(leaf_size).cast("bigint")
+    return F.lit(leaf_size).cast("bigint")
+
+
+def tree_windows(ranked: DataFrame, leaf_size: int | str = LEAF_SIZE) -> DataFrame:
     """One row per report and window with ranked rows; leaves in rank order.
 
     Leaves are gathered per window, at most k of them, so the collect is
     bounded by k whatever the data size.
     """
-    leaf = F.struct(F.col("rank").alias("rank"), leaf_name().alias("name"),
-                    F.lit(leaf_size).cast("bigint").alias("size"))
+    leaf = F.struct(F.col("rank").alias("rank"), leaf_name().alias("name"), _size(leaf_size).alias("size"))
     grouped = ranked.groupBy("report", "window_start", "window_end").agg(
         F.array_sort(F.collect_list(leaf)).alias("_leaves"))
     root = F.element_at(F.create_map(*[x for r, n in ROOTS.items() for x in (F.lit(r), F.lit(n))]),
@@ -184,11 +190,11 @@ def tree_windows(ranked: DataFrame, leaf_size: int = LEAF_SIZE) -> DataFrame:
         .alias("leaves"))
 
 
-def tree_totals(ranked: DataFrame, leaf_size: int = LEAF_SIZE) -> DataFrame:
+def tree_totals(ranked: DataFrame, leaf_size: int | str = LEAF_SIZE) -> DataFrame:
     """Leaf sizes summed up to window, date and root nodes (a rollup)."""
     labelled = ranked.withColumn("date_label", window_csv_date("window_start"))
     rolled = (labelled.rollup("report", "date_label", "window_start")
-              .agg((F.count(F.lit(1)) * leaf_size).cast("bigint").alias("total"),
+              .agg(F.sum(_size(leaf_size)).cast("bigint").alias("total"),
                    F.grouping_id().alias("_gid"),
                    F.min("window_start").alias("_first")))
     level = (F.when(F.col("_gid") == 0, F.lit("window")).when(F.col("_gid") == 1, F.lit("date"))
@@ -197,7 +203,7 @@ def tree_totals(ranked: DataFrame, leaf_size: int = LEAF_SIZE) -> DataFrame:
             .select("report", "level", "date_label", "window_start", "total", "_first"))
 
 
-def tree_order(ranked: DataFrame, leaf_size: int = LEAF_SIZE) -> DataFrame:
+def tree_order(ranked: DataFrame, leaf_size: int | str = LEAF_SIZE) -> DataFrame:
     """Position of every non-root node among its siblings, as the charts draw them.
 
     Dates and windows go by descending total, then time; the hashtag chart
@@ -215,6 +221,6 @@ def tree_order(ranked: DataFrame, leaf_size: int = LEAF_SIZE) -> DataFrame:
                                            F.col("position").cast("bigint").alias("position"))
     leaves = ranked.select("report", F.lit("leaf").alias("level"),
                            window_csv_date("window_start").alias("date_label"), "window_start", "rank",
-                           F.lit(leaf_size).cast("bigint").alias("total"),
+                           _size(leaf_size).alias("total"),
                            F.col("rank").alias("position"))
     return nodes.unionByName(leaves)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.time import floor_hour, parse_created_at
 from postpulse.operators import maintenance, sessions, trends
 from postpulse.operators.enrich import enrich_posts
+from postpulse.operators.materialize import balance_scan
 from postpulse.plans.archive_reports import archive
 from postpulse.plans.sql_fragments import CREATED_TS
 from postpulse.session import fresh_path, use_utc
@@ -16,8 +17,8 @@ from postpulse.tables import read_table
 
 
 def feed_lines(spark: SparkSession, base: str) -> DataFrame:
-    """The landed feed lines."""
-    return read_table(use_utc(spark), base, "feed_lines")
+    """The landed feed lines, spread over all cores if their files split too little."""
+    return balance_scan(read_table(use_utc(spark), base, "feed_lines"))
 
 
 def collector_sessions(spark: SparkSession, base: str) -> DataFrame:

@@ -94,3 +94,13 @@ def test_charts_rebuilt_from_csv_match_the_ranked_rows(spark, posts, tmp_path):
     trees = chart_trees(again).collect()
     assert {r["report"] for r in trees} == {"hashtags", "keywords", "watchlist", "users"}
     assert all(r["tree_json"].startswith('{"name":') for r in trees)
+
+
+def test_tree_sizes_can_follow_the_counts(spark):
+    rows = [("keywords", dt.datetime(2024, 1, 1, 4), dt.datetime(2024, 1, 1, 5), 1, "flu", 7, None),
+            ("keywords", dt.datetime(2024, 1, 1, 4), dt.datetime(2024, 1, 1, 5), 2, "zika", 3, None)]
+    ranked = spark.createDataFrame(rows, RANKED_SCHEMA)
+    root = rv.tree_totals(ranked, leaf_size="n").filter("level = 'root'").first()
+    assert root["total"] == 10
+    leaves = rv.tree_windows(ranked, leaf_size="n").first()["leaves"]
+    assert [leaf["size"] for leaf in leaves] == [7, 3]
