@@ -12,12 +12,12 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.text import keyword_form, tokenize, watch_form
+from postpulse.functions.text import keyword_form, resolve_full_text, tokenize, tracked_terms_in, watch_form
 from postpulse.operators.enrich import mentions_of
 from postpulse.operators.materialize import cut
 from postpulse.operators.rank import rank_within_window
 from postpulse.operators.windows import spread_to_sliding, with_day, with_hour
-from postpulse.vocab import STOP_WORDS, WATCHLIST
+from postpulse.vocab import STOP_WORDS, TRACKED_TERMS, WATCHLIST
 
 WINDOW_COLS = ("window_start", "window_end")
 
@@ -92,6 +92,19 @@ def watchlist_counts(posts: DataFrame, terms: tuple[str, ...] = WATCHLIST) -> Da
     return per_hour.unpivot(list(WINDOW_COLS), list(terms), "item", "n")
 
 
+def tracked_term_counts(raw_timed: DataFrame, terms: tuple[str, ...] = TRACKED_TERMS) -> DataFrame:
+    """Posts per hour naming each tracked term in their own or resolved text, zeros included.
+
+    This is the collector's matching rule applied to the archive, so each
+    term's share of the collected volume can be followed hour by hour.
+    """
+    found = with_hour(raw_timed).select(*WINDOW_COLS, tracked_terms_in(F.col("text"), resolve_full_text(),
+                                                                      terms=terms).alias("terms"))
+    sums = [F.count_if(F.array_contains("terms", t)).alias(t) for t in terms]
+    per_hour = found.groupBy(*WINDOW_COLS).agg(*sums)
+    return per_hour.unpivot(list(WINDOW_COLS), list(terms), "term", "posts")
+
+
 def user_hour_counts(posts: DataFrame) -> DataFrame:
     """Posts per (hour, author) for authored posts: the input of every 12-hour report."""
     return _all_user_hours(posts).filter(F.col("item").isNotNull())

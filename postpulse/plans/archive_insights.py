@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.operators import activity, enrich, trends
 from postpulse.plans.archive_reports import _WATCH_HOURLY, archive, timed
-from postpulse.plans.sql_fragments import CREATED_TS, HASHTAGS, POSTS
+from postpulse.plans.sql_fragments import CREATED_TS, FULL_TEXT, HASHTAGS, POSTS
+from postpulse.vocab import TRACKED_TERMS
 
 
 def _timed_raw(spark: SparkSession, base: str) -> DataFrame:
@@ -137,3 +138,28 @@ def watchlist_spike_alerts(spark: SparkSession, base: str) -> DataFrame:
 
 WATCHLIST_SPIKE_ALERTS_SQL = f"""WITH {POSTS}, {_WATCH_HOURLY}
 {_burst_sql('watch_counts', 10)}"""
+
+
+def tracked_term_counts_hourly(spark: SparkSession, base: str) -> DataFrame:
+    """Posts per hour naming each tracked term, zero where none did."""
+    return trends.tracked_term_counts(_timed_raw(spark, base))
+
+
+def _tracked_term_counts_sql() -> str:
+    bound = r"[^\p{L}\p{N}_]"
+    terms = ", ".join(f"('{t}')" for t in TRACKED_TERMS)
+
+    def match(txt: str) -> str:
+        return f"coalesce(regexp_matches({txt}, '(?i)(^|{bound})' || t.term || '({bound}|$)'), false)"
+    return f"""WITH {_TIMED_RAW},
+p AS (SELECT date_trunc('hour', created_ts) AS window_start, text, {FULL_TEXT} AS full_text FROM timed_raw),
+hours AS (SELECT DISTINCT window_start FROM p),
+t(term) AS (VALUES {terms}),
+hits AS (SELECT window_start, t.term, count(*) AS posts FROM p, t
+         WHERE {match('text')} OR {match('full_text')} GROUP BY 1, 2)
+SELECT h.window_start, h.window_start + INTERVAL 1 HOUR AS window_end, t.term,
+       CAST(coalesce(hits.posts, 0) AS BIGINT) AS posts
+FROM hours h CROSS JOIN t LEFT JOIN hits ON hits.window_start = h.window_start AND hits.term = t.term"""
+
+
+TRACKED_TERM_COUNTS_HOURLY_SQL = _tracked_term_counts_sql()
