@@ -73,7 +73,9 @@ def hashtag_pairs(posts: DataFrame) -> DataFrame:
     """Per UTC day, posts carrying each unordered pair of distinct tags.
 
     A post's tags are made distinct and sorted by code point, so each pair is
-    produced once per post, in ``tag_a < tag_b`` order.
+    produced once per post, in ``tag_a < tag_b`` order.  Pairs are formed only
+    inside one post, whose tag count is bounded by its length; the counts are
+    then combined map-side like any other.
     """
     tagsets = with_day(posts).select(
         F.to_date("window_start").alias("day"),

@@ -113,9 +113,8 @@ def seasonal_forecast(series: DataFrame, history_days: int = 7, half_life_days:
     weight = F.element_at(F.array(*[F.lit(x) for x in weights]), F.col("age") + 1)
     per_hour = (recent.groupBy("metric", F.hour("window_start").alias("hour_of_day"))
                 .agg((F.sum(F.col("n") * weight) / total_w).alias("forecast")))
-    metrics = series.select("metric").distinct()
-    hours = series.sparkSession.range(24).select(F.col("id").cast("int").alias("hour_of_day"))
-    grid = metrics.crossJoin(hours)
+    grid = (series.select("metric").distinct()
+            .select("metric", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour_of_day")))
     start = F.to_timestamp(F.date_add(last_day, 1))
     return (grid.join(per_hour, ["metric", "hour_of_day"], "left")
             .select((start + F.make_dt_interval(hours=F.col("hour_of_day"))).alias("forecast_hour"),
