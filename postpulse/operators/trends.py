@@ -54,8 +54,7 @@ def keyword_counts(posts: DataFrame, stop_words: tuple[str, ...] = STOP_WORDS,
 
     By default stop words and empty forms are dropped.  ``stop_word_mode="pin"``
     keeps each stop word with a count of 1 in every hour it occurs in, and
-    ``keep_empty=True`` counts the empty form; together they are the counting
-    the original report did.
+    ``keep_empty=True`` counts the empty form.
     """
     tokens = with_hour(posts).select(*WINDOW_COLS,
                                      F.explode(tokenize("full_text")).alias("token"))
@@ -148,13 +147,13 @@ def top_hashtags(posts: DataFrame, k: int = 10,
 
 
 def top_keywords(posts: DataFrame, k: int = 10, stop_words: tuple[str, ...] = STOP_WORDS,
-                 as_coded: bool = False) -> DataFrame:
+                 unfiltered: bool = False) -> DataFrame:
     """The k most frequent keyword forms per hour.
 
-    ``as_coded=True`` pins stop words to 1 and counts empty forms.
+    ``unfiltered=True`` keeps stop words (each pinned to 1 per hour) and empty forms.
     """
     counts = (keyword_counts(posts, stop_words, stop_word_mode="pin", keep_empty=True)
-              if as_coded else keyword_counts(posts, stop_words))
+              if unfiltered else keyword_counts(posts, stop_words))
     return _ranked(counts, k)
 
 

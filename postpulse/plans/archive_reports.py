@@ -214,12 +214,12 @@ kept AS (SELECT * FROM keyword_counts WHERE item <> '' AND NOT list_contains({ST
 
 
 def top_keywords_hourly_as_coded(spark: SparkSession, base: str) -> DataFrame:
-    """Ten keywords per hour counted as the original report did.
+    """Ten keywords per hour with nothing filtered out.
 
     A stop word counts 1 in each hour it occurs in, and the empty form counts
     like any other form.
     """
-    return trends.top_keywords(timed(spark, base), 10, as_coded=True)
+    return trends.top_keywords(timed(spark, base), 10, unfiltered=True)
 
 
 TOP_KEYWORDS_HOURLY_AS_CODED_SQL = f"""WITH {POSTS}, {_KEYWORD_HOURLY},
@@ -256,7 +256,7 @@ TOP_USERS_12H_SQL = _users_sql("n DESC, item")
 
 
 def least_active_users_12h(spark: SparkSession, base: str) -> DataFrame:
-    """The ten least active authors per sliding 12-hour window (the original ordering)."""
+    """The ten least active authors per sliding 12-hour window."""
     return trends.top_users(timed(spark, base), 10, ascending=True)
 
 

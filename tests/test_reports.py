@@ -52,8 +52,8 @@ def test_top_keywords_drop_stop_words_and_empty_forms(posts):
     assert ranked_items(top, hour(18)) == [("here", 1), ("nothing", 1)]
 
 
-def test_top_keywords_as_coded_pin_stop_words_and_count_empty_forms(posts):
-    top = trends.top_keywords(posts, as_coded=True)
+def test_unfiltered_keywords_pin_stop_words_and_count_empty_forms(posts):
+    top = trends.top_keywords(posts, unfiltered=True)
     assert ranked_items(top, hour(4)) == [
         ("", 2), ("flu", 2), ("'zika'", 1), ("and", 1), ("ebola", 1), ("flu,", 1), ("news", 1), ("season", 1),
         ("the", 1), ("zika", 1)]
