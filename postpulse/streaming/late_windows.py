@@ -56,14 +56,21 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def process_batch(batch: DataFrame, batch_id: int, out: str, delta_fn: Callable[[DataFrame], DataFrame],
-                  final_fn: Callable[[DataFrame], DataFrame], delay_hours: float) -> None:
-    """Count one micro-batch of landed lines; see the module notes."""
+                  final_fn: Callable[..., DataFrame], delay_hours: float, span_hours: int = 1) -> None:
+    """Count one micro-batch of landed lines; see the module notes.
+
+    ``progress`` keeps, per batch, the newest post time so far and the hour
+    of the first counted post (the origin of sliding windows).  Only the
+    deltas of hours that can fall in a newly final window of ``span_hours``
+    are read back to emit them.
+    """
     spark = batch.sparkSession
     part = f"batch_id={batch_id}"
     progress = _read_or_none(spark, f"{out}/progress")
-    newest_before = None
+    newest_before, origin_before = None, None
     if progress is not None:
-        newest_before = progress.filter(F.col("batch_id") < batch_id).agg(F.max("newest")).first()[0]
+        earlier = progress.filter(F.col("batch_id") < batch_id).agg(F.max("newest"), F.min("origin")).first()
+        newest_before, origin_before = earlier[0], earlier[1]
     delay = F.make_dt_interval(secs=F.lit(int(delay_hours * 3600)))
     posts = (feed.feed_posts(batch).withColumn("created_ts", parse_created_at("created_at"))
              .filter(F.col("created_ts").isNotNull()))
@@ -75,27 +82,38 @@ def process_batch(batch: DataFrame, batch_id: int, out: str, delta_fn: Callable[
         enriched = enrich_posts(judged.filter("counted"))
         delta_fn(enriched).withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
             .write.mode("overwrite").parquet(f"{out}/deltas/{part}")
-        newest_now = judged.agg(F.max("created_ts")).first()[0]
+        stats = judged.agg(F.max("created_ts"),
+                           F.min(F.when(F.col("counted"), F.date_trunc("hour", "created_ts")))).first()
     finally:
         judged.unpersist()
-    newest = max([t for t in (newest_before, newest_now) if t is not None], default=None)
-    spark.createDataFrame([(batch_id, newest)], "batch_id bigint, newest timestamp") \
+    newest = max([t for t in (newest_before, stats[0]) if t is not None], default=None)
+    origin = min([t for t in (origin_before, stats[1]) if t is not None], default=None)
+    spark.createDataFrame([(batch_id, newest, origin)], "batch_id bigint, newest timestamp, origin timestamp") \
         .write.mode("overwrite").parquet(f"{out}/progress/{part}")
-    if newest is None:
+    if newest is None or origin is None:
         return
-    deltas = spark.read.parquet(f"{out}/deltas")
-    closed = F.col("window_end") <= F.lit(newest) - delay
+    closing = F.col("window_end") <= F.lit(newest) - delay
+    needed = F.col("window_start") < F.lit(newest) - delay
     if newest_before is not None:
-        closed = closed & (F.col("window_end") > F.lit(newest_before) - delay)
-    final_fn(deltas).filter(closed).write.mode("overwrite").parquet(f"{out}/final/{part}")
+        closing = closing & (F.col("window_end") > F.lit(newest_before) - delay)
+        needed = needed & (F.col("window_start") >= F.lit(newest_before) - delay
+                           - F.make_dt_interval(hours=F.lit(span_hours)))
+    deltas = spark.read.parquet(f"{out}/deltas").filter(needed)
+    final_fn(deltas, origin=origin).filter(closing).write.mode("overwrite").parquet(f"{out}/final/{part}")
 
 
 def run_late_tolerant(lines: DataFrame, out: str, checkpoint: str, delta_fn: Callable[[DataFrame], DataFrame],
-                      final_fn: Callable[[DataFrame], DataFrame], delay_hours: float = 2.0,
+                      final_fn: Callable[..., DataFrame], delay_hours: float = 2.0, span_hours: int = 1,
                       available_now: bool = True) -> StreamingQuery:
-    """Start the late-tolerant hourly count over a stream of landed lines."""
+    """Start the late-tolerant count over a stream of landed lines.
+
+    ``delta_fn`` turns counted posts into per-hour partial counts;
+    ``final_fn(deltas, origin=...)`` turns partial counts into the report,
+    whose windows span ``span_hours``.
+    """
     writer = (lines.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: process_batch(df, bid, out, delta_fn, final_fn, delay_hours)))
+              .foreachBatch(lambda df, bid: process_batch(df, bid, out, delta_fn, final_fn, delay_hours,
+                                                          span_hours)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -106,7 +124,7 @@ def hashtag_deltas(posts: DataFrame) -> DataFrame:
     return trends.hashtag_counts(posts)
 
 
-def top_hashtags_from(deltas: DataFrame, k: int = 10) -> DataFrame:
+def top_hashtags_from(deltas: DataFrame, k: int = 10, origin: object = None) -> DataFrame:
     summed = deltas.groupBy("window_start", "window_end", "item").agg(F.sum("n").cast("bigint").alias("n"))
     return rank_within_window(summed, k).select("window_start", "window_end", "rank", "item", "n")
 
@@ -115,7 +133,7 @@ def watch_deltas(posts: DataFrame) -> DataFrame:
     return trends.watchlist_counts(posts)
 
 
-def watch_counts_from(deltas: DataFrame) -> DataFrame:
+def watch_counts_from(deltas: DataFrame, origin: object = None) -> DataFrame:
     return (deltas.groupBy("window_start", "window_end", "item")
             .agg(F.sum("n").cast("bigint").alias("n")))
 
@@ -125,9 +143,10 @@ def user_deltas(posts: DataFrame) -> DataFrame:
     return hourly.withColumn("window_end", F.col("window_start") + F.make_dt_interval(hours=F.lit(1)))
 
 
-def top_users_from(deltas: DataFrame, k: int = 10, size_hours: int = 12) -> DataFrame:
+def top_users_from(deltas: DataFrame, k: int = 10, size_hours: int = 12, origin: object = None) -> DataFrame:
     hourly = deltas.groupBy("window_start", "item").agg(F.sum("n").alias("n"))
-    counts = (spread_to_sliding(hourly, origin_hour(hourly, "window_start"), size_hours)
+    start = origin_hour(hourly, "window_start") if origin is None else F.lit(origin).cast("timestamp")
+    counts = (spread_to_sliding(hourly, start, size_hours)
               .groupBy("window_start", "window_end", "item").agg(F.sum("n").cast("bigint").alias("n")))
     ranked = rank_within_window(counts, k)
     return (ranked.join(trends.participant_counts(counts), ["window_start", "window_end"])
