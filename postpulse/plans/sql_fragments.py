@@ -6,7 +6,8 @@ statement's.  The fragments spell out, in SQL, the same rules the column
 expressions in ``postpulse.functions`` implement.
 """
 
-from postpulse.vocab import STOP_WORDS
+from postpulse.functions.text import TOKEN_PATTERN
+from postpulse.vocab import STOP_WORDS, WATCHLIST
 
 # A created_at such as 'Mon Mar 04 04:10:00 +0000 2024' as a UTC timestamp, or null.
 CREATED_TS = ("CASE WHEN regexp_matches(created_at, '^[A-Za-z]{3} ') THEN "
@@ -25,9 +26,9 @@ FULL_TEXT = """CASE
   WHEN extended_tweet.full_text IS NULL THEN text
   ELSE extended_tweet.full_text END"""
 
-# Runs of characters that are not white space in Python's str.split() sense.
-TOKEN = (r"[^\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-         r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+")
+# Runs of characters that are not white space in Python's str.split() sense;
+# RE2 reads the same class as Java does.
+TOKEN = TOKEN_PATTERN
 
 # Lower-casing as the JVM root locale does it for the dotted capital I.
 def lower(expr: str) -> str:
@@ -51,6 +52,6 @@ POSTS = f"""posts_all AS (
   FROM tweets),
 posts AS (SELECT * FROM posts_all WHERE created_ts IS NOT NULL)"""
 
-WATCHLIST_VALUES = "('trump'), ('flu'), ('zika'), ('diarrhea'), ('ebola'), ('headache'), ('measles')"
+WATCHLIST_VALUES = ", ".join(f"('{w}')" for w in WATCHLIST)
 
 STOP_WORDS_LIST = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in STOP_WORDS) + "]"
