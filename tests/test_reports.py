@@ -124,3 +124,12 @@ def test_dirty_records(posts_from):
     assert posts.filter("id = 1").count() == 2
     users = trends.user_counts(posts)
     assert users.filter(F.col("item").isNull()).count() == 0
+
+
+def test_results_do_not_depend_on_row_order_or_partitions(posts_from):
+    raw = posts_from(SEVEN_POSTS * 3)
+    shuffled = raw.orderBy(F.rand(7)).repartition(5)
+    for build in (trends.top_hashtags, trends.top_keywords, trends.watchlist_report, trends.top_users):
+        a = sorted(map(tuple, build(enrich.timed_posts(raw)).collect()))
+        b = sorted(map(tuple, build(enrich.timed_posts(shuffled)).collect()))
+        assert a == b
