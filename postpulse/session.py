@@ -45,12 +45,15 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    It is read from ``spark.checkpoint.dir``.  Only when the setting is absent
-    (a local test session) is a fresh local folder made and registered.
+    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
+    folder, if one was set directly).  Only when neither exists (a local test
+    session) is a fresh local folder made and registered.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
         configured = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    if not configured:
+        configured = spark.sparkContext.getCheckpointDir()
     if not configured:
         configured = tempfile.mkdtemp(prefix="postpulse-")
         spark.conf.set(CHECKPOINT_CONF, configured)
