@@ -18,6 +18,8 @@ from postpulse.functions.text import ascii_label, item_label
 from postpulse.functions.time import (inclusive_end, window_csv_date, window_csv_time,
                                       window_heading)
 from postpulse.operators import trends, windows
+from postpulse.operators.materialize import cut
+from postpulse.operators.rank import rank_within_window
 
 REPORTS = ("hashtags", "keywords", "watchlist", "users")
 ROOTS = {"hashtags": "Hashtags", "keywords": "KeywordCount", "watchlist": "WordCount", "users": "Users"}
@@ -40,15 +42,23 @@ def four_reports(posts: DataFrame, k: int = 10) -> DataFrame:
     """The four ranked reports stacked and tagged by ``report``.
 
     ``participants`` is set for the user report and null for the others.
+    The posts are tokenized once: the per-hour vocabulary is materialised in
+    the shared checkpoint folder and both the keyword and the watchlist
+    report are read off it.
     """
     def tag(df: DataFrame, name: str) -> DataFrame:
         if "participants" not in df.columns:
             df = df.withColumn("participants", F.lit(None).cast("bigint"))
         return df.withColumn("report", F.lit(name)).select(*RANKED_COLS)
 
+    def ranked(counts: DataFrame) -> DataFrame:
+        return rank_within_window(counts, k).select("window_start", "window_end", "rank", "item", "n")
+
+    vocab = cut(trends.vocabulary_counts(posts))
+    hours = windows.posts_per_hour(posts).select("window_start", "window_end")
     return (tag(trends.top_hashtags(posts, k), "hashtags")
-            .unionByName(tag(trends.top_keywords(posts, k), "keywords"))
-            .unionByName(tag(trends.watchlist_report(posts, k=k), "watchlist"))
+            .unionByName(tag(ranked(trends.keywords_from_vocabulary(vocab)), "keywords"))
+            .unionByName(tag(ranked(trends.watchlist_from_vocabulary(vocab, hours)), "watchlist"))
             .unionByName(tag(trends.top_users(posts, k), "users")))
 
 

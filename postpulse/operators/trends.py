@@ -104,6 +104,36 @@ def tracked_term_counts(raw_timed: DataFrame, terms: tuple[str, ...] = TRACKED_T
     return per_hour.unpivot(list(WINDOW_COLS), list(terms), "term", "posts")
 
 
+def vocabulary_counts(posts: DataFrame) -> DataFrame:
+    """Every keyword form per hour with its count, nothing filtered out.
+
+    Both the keyword and the watchlist report can be read off this one table
+    (a watch form is a keyword form without apostrophes), so a job that needs
+    both tokenizes the posts once.
+    """
+    tokens = with_hour(posts).select(*WINDOW_COLS, F.explode(tokenize("full_text")).alias("token"))
+    return _count_items(tokens.select(*WINDOW_COLS, keyword_form("token").alias("item")))
+
+
+def keywords_from_vocabulary(vocab: DataFrame, stop_words: tuple[str, ...] = STOP_WORDS) -> DataFrame:
+    """Keyword counts without stop words and empty forms, from ``vocabulary_counts``."""
+    return vocab.filter((F.col("item") != "") & ~F.col("item").isin(list(stop_words)))
+
+
+def watchlist_from_vocabulary(vocab: DataFrame, hours: DataFrame,
+                              terms: tuple[str, ...] = WATCHLIST) -> DataFrame:
+    """Watched-word counts per hour with posts, zeros included, from ``vocabulary_counts``.
+
+    ``hours`` lists the hours with posts; each gets one row per term by
+    expanding a literal array, and the few counted hits are joined to it.
+    """
+    hits = (vocab.withColumn("item", F.translate("item", "'", "")).filter(F.col("item").isin(list(terms)))
+            .groupBy(*WINDOW_COLS, "item").agg(F.sum("n").alias("_hits")))
+    grid = hours.select(*WINDOW_COLS, F.explode(F.array(*[F.lit(t) for t in terms])).alias("item"))
+    return (grid.join(hits, [*WINDOW_COLS, "item"], "left")
+            .select(*WINDOW_COLS, "item", F.coalesce("_hits", F.lit(0)).cast("bigint").alias("n")))
+
+
 def user_hour_counts(posts: DataFrame) -> DataFrame:
     """Posts per (hour, author) for authored posts: the input of every 12-hour report."""
     return _all_user_hours(posts).filter(F.col("item").isNotNull())

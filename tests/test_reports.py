@@ -133,3 +133,12 @@ def test_results_do_not_depend_on_row_order_or_partitions(posts_from):
         a = sorted(map(tuple, build(enrich.timed_posts(raw)).collect()))
         b = sorted(map(tuple, build(enrich.timed_posts(shuffled)).collect()))
         assert a == b
+
+
+def test_vocabulary_gives_the_same_keyword_and_watch_counts(posts):
+    vocab = trends.vocabulary_counts(posts)
+    hours = windows.posts_per_hour(posts).select("window_start", "window_end")
+    for a, b in ((trends.keywords_from_vocabulary(vocab), trends.keyword_counts(posts)),
+                 (trends.watchlist_from_vocabulary(vocab, hours), trends.watchlist_counts(posts))):
+        cols = ["window_start", "window_end", "item", "n"]
+        assert sorted(map(tuple, a.select(cols).collect())) == sorted(map(tuple, b.select(cols).collect()))
