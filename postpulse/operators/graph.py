@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.operators.enrich import hashtags_of, mentions_of
-from postpulse.operators.materialize import cut
+from postpulse.operators.materialize import checkpoint_step
 
 
 
@@ -43,14 +43,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     spark = edges.sparkSession
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     all_nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-    nodes = cut(all_nodes.join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("_src")), "node", "left")
+    nodes = checkpoint_step(all_nodes.join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("_src")), "node", "left")
                  .select("node", F.col("_src").isNull().alias("is_sink")))
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node string, score double")
-    shares = cut(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("share")))
+    shares = checkpoint_step(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("share")))
 
-    ranks = cut(nodes.withColumn("score", F.lit(1.0 / n)))
+    ranks = checkpoint_step(nodes.withColumn("score", F.lit(1.0 / n)))
     dangling = ranks.agg(F.sum(F.when(F.col("is_sink"), F.col("score")).otherwise(0.0))).first()[0] or 0.0
     for _ in range(max_iter):
         passed = (shares.join(ranks.select(F.col("node").alias("src"), "score"), "src")
@@ -58,7 +58,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         base = (1 - damping) / n + damping * dangling / n
         new = (nodes.join(passed, "node", "left")
                .select("node", "is_sink", (F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))).alias("score")))
-        new = cut(new)
+        new = checkpoint_step(new)
         stats = (new.join(ranks.select("node", F.col("score").alias("_old")), "node")
                  .agg(F.sum(F.abs(F.col("score") - F.col("_old"))).alias("change"),
                       F.sum(F.when(F.col("is_sink"), F.col("score")).otherwise(0.0)).alias("dangling"))
@@ -87,7 +87,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_iter: int = 200
     to its label's label; rounds repeat until no label changes.
     Returns ``(node, component)``.
     """
-    labels = cut(nodes.select("node", F.col("node").alias("label")))
+    labels = checkpoint_step(nodes.select("node", F.col("node").alias("label")))
     for _ in range(max_iter):
         via = (links.join(labels.withColumnRenamed("node", "b"), "b")
                .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("_nb")))
@@ -95,7 +95,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_iter: int = 200
                  .select("node", F.least("label", F.coalesce("_nb", "label")).alias("label")))
         jumped = (moved.join(moved.select(F.col("node").alias("label"), F.col("label").alias("_jump")), "label", "left")
                   .select("node", F.least("label", F.coalesce("_jump", "label")).alias("label")))
-        jumped = cut(jumped)
+        jumped = checkpoint_step(jumped)
         changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "node")
                    .filter(F.col("label") != F.col("_old")).limit(1).count())
         labels = jumped
@@ -122,13 +122,13 @@ def label_propagation(links: DataFrame, max_iter: int = 10) -> DataFrame:
     Returns ``(node, community)``.
     """
     nodes = links.select(F.col("a").alias("node")).distinct()
-    labels = cut(nodes.select("node", F.col("node").alias("label")))
+    labels = checkpoint_step(nodes.select("node", F.col("node").alias("label")))
     for _ in range(max_iter):
         votes = (links.join(labels.withColumnRenamed("node", "b"), "b")
                  .groupBy(F.col("a").alias("node"), "label").agg(F.sum("w").alias("_w")))
         best = votes.groupBy("node").agg(
             F.min(F.struct((-F.col("_w")).alias("nw"), F.col("label").alias("lb")))["lb"].alias("label"))
-        best = cut(best)
+        best = checkpoint_step(best)
         changed = (best.join(labels.withColumnRenamed("label", "_old"), "node")
                    .filter(F.col("label") != F.col("_old")).limit(1).count())
         labels = best

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from postpulse.session import work_dir
+from postpulse.session import fresh_path, work_dir
 
 
 def cut(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's shared checkpoint folder and read it from there.
+    """Write ``df`` as a Parquet table in the shared work folder and read it from there.
 
     Used where one intermediate result feeds several branches of a plan, so
     the input is scanned once, and where iterations would otherwise grow the
-    lineage.  The folder comes from ``spark.checkpoint.dir``.
+    lineage.  The table is computed in a single job (an RDD checkpoint would
+    compute it twice unless cached first) and, being columnar, later reads
+    prune it.  The folder comes from ``spark.checkpoint.dir``.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_path(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def balance_scan(df: DataFrame) -> DataFrame:
@@ -30,3 +34,18 @@ def balance_scan(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def checkpoint_step(df: DataFrame) -> DataFrame:
+    """Checkpoint one iteration's small result into the shared checkpoint folder.
+
+    The rows are cached first, so computing and saving them is one pass; the
+    cache is dropped once the checkpoint holds them.  Iterative jobs use it on
+    every step, which keeps plans short and bounds recomputation after a lost
+    executor to one step.
+    """
+    work_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved
