@@ -56,6 +56,7 @@ def test_csv_round_trip_with_awkward_fields(spark, tmp_path):
 def test_malformed_records_are_flagged(spark, tmp_path):
     folder = tmp_path / "bad" / "report=users"
     folder.mkdir(parents=True)
+    # A made-up, deliberately damaged report file: five fields, three fields, a non-integer count.
     (folder / "part.csv").write_text(
         "created_date,time_created,username,tweets_posted\n"
         "Jan 01 2024,04:00:00-15:59:59,u_a,3\n"

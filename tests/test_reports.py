@@ -101,6 +101,8 @@ def test_sums_agree_across_granularities(posts):
 
 
 def test_dirty_records(posts_from):
+    # Made-up dirty records: a notice, a cut-off line, an impossible date, a truncated repost without
+    # its long form, a post without user or entities, a non-zero offset, and a repeated post.
     made_up = SEVEN_POSTS + [
         '{"limit": {"track": 5}}',
         '{"id": 8, "created_at": "Mon Jan 01 04',
