@@ -124,11 +124,19 @@ def hashtag_deltas(posts: DataFrame) -> DataFrame:
     return trends.hashtag_counts(posts)
 
 
-def top_hashtags_from(deltas: DataFrame, k: int = 10, origin: object = None) -> DataFrame:
+def top_items_from(deltas: DataFrame, k: int = 10, origin: object = None) -> DataFrame:
+    """The k best items per hour from partial (hour, item, n) counts."""
     summed = deltas.groupBy("window_start", "window_end", "item").agg(F.sum("n").cast("bigint").alias("n"))
     return rank_within_window(summed, k).select("window_start", "window_end", "rank", "item", "n")
 
 
+def keyword_deltas(posts: DataFrame) -> DataFrame:
+    return trends.keyword_counts(posts)
+
+
+top_hashtags_from = top_items_from
+
+
 def watch_deltas(posts: DataFrame) -> DataFrame:
     return trends.watchlist_counts(posts)
 
