@@ -40,3 +40,16 @@ def stored_rejects(spark: SparkSession, path: str) -> DataFrame:
     reason = (F.when(F.coalesce(F.col("created_at"), F.lit("")) == "", F.lit("missing"))
               .otherwise(F.lit("unreadable")))
     return rows.select("id", "created_at", reason.alias("reason"))
+
+
+def stored_posts_between(spark: SparkSession, path: str, start: str, end: str) -> DataFrame:
+    """Stored posts with ``start <= created_ts <= end`` (UTC, both ends included).
+
+    The matching date range is stated on the partition column too, so only
+    the folders of those days are listed and read; the time filter itself is
+    pushed into the Parquet scan.
+    """
+    lo, hi = F.to_timestamp(F.lit(start)), F.to_timestamp(F.lit(end))
+    rows = spark.read.parquet(path).filter(
+        F.col("created_date").between(F.to_date(lo), F.to_date(hi)) & F.col("created_ts").between(lo, hi))
+    return rows.select(*STORED_COLUMNS)

@@ -105,3 +105,16 @@ def test_tree_sizes_can_follow_the_counts(spark):
     assert root["total"] == 10
     leaves = rv.tree_windows(ranked, leaf_size="n").first()["leaves"]
     assert [leaf["size"] for leaf in leaves] == [7, 3]
+
+
+def test_stored_posts_prune_by_date(spark, posts_from, tmp_path):
+    from postpulse.operators import stored_posts as sp
+
+    path = str(tmp_path / "stored")
+    sp.store_posts(posts_from(SEVEN_POSTS), path)
+    some = sp.stored_posts_between(spark, path, "2024-01-01 05:00:00", "2024-01-01 05:59:59")
+    assert sorted(r["id"] for r in some.collect()) == [4, 5, 6]
+    plan = some._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(created_date" in plan
+    assert "PushedFilters: [IsNotNull(created_ts), GreaterThanOrEqual(created_ts" in plan
+    assert sorted(r["reason"] for r in sp.stored_rejects(spark, path).collect()) == []
