@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 
 from postpulse.functions.text import keyword_form, resolve_full_text, tokenize
 from postpulse.operators.enrich import hashtags_of
+from postpulse.operators.materialize import cut
 from postpulse.vocab import STOP_WORDS
 
 
@@ -75,18 +76,23 @@ def topic_clusters(word_counts: DataFrame, k: int = 8, buckets: int = 512, top_w
 
     Each tag's words are hashed into ``buckets`` slots, so a tag's vector is
     gathered from at most ``buckets`` rows however often the tag is used.
-    Returns item, topic, topic_size and the topic's most frequent words.
+    The word counts, the tag vectors and the assignments are each staged
+    once, so k-means' passes and the later joins never recompute them from
+    the posts.  Returns item, topic, topic_size and the topic's most frequent
+    words.
     """
+    word_counts = cut(word_counts)
     hashed = (word_counts.withColumn("b", F.pmod(F.xxhash64("word"), F.lit(buckets)).cast("int"))
               .groupBy("tag", "b").agg(F.log1p(F.sum("n")).alias("v")))
     slots = hashed.groupBy("tag").agg(F.map_from_entries(F.collect_list(F.struct("b", "v"))).alias("m"))
     dense = F.transform(F.sequence(F.lit(0), F.lit(buckets - 1)),
                         lambda i: F.coalesce(F.element_at("m", i), F.lit(0.0)))
     vectors = slots.select("tag", array_to_vector(dense).alias("raw"))
-    unit = Normalizer(inputCol="raw", outputCol="features").transform(vectors)
+    unit = cut(Normalizer(inputCol="raw", outputCol="features").transform(vectors).select("tag", "features"))
     n_tags = unit.count()
     model = KMeans(k=max(1, min(k, n_tags)), seed=seed, featuresCol="features", predictionCol="topic").fit(unit)
-    topics = model.transform(unit).select(F.col("tag").alias("item"), F.col("topic").cast("bigint").alias("topic"))
+    topics = cut(model.transform(unit).select(F.col("tag").alias("item"),
+                                              F.col("topic").cast("bigint").alias("topic")))
     sizes = topics.groupBy("topic").agg(F.count(F.lit(1)).alias("topic_size"))
     words = (word_counts.join(topics.withColumnRenamed("item", "tag"), "tag")
              .groupBy("topic", "word").agg(F.sum("n").alias("n")))
