@@ -17,11 +17,12 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app: str = "postpulse",
-                  shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
+                  shuffle_partitions: int | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Create or fetch a session configured for the reports.
 
     Adaptive execution stays on so that shuffle partition counts and join
-    strategies follow the real data sizes at run time.
+    strategies follow the real data sizes at run time; ``conf`` adds or
+    overrides settings.
     """
     builder = (SparkSession.builder.master(master).appName(app)
                .config("spark.sql.session.timeZone", "UTC")
@@ -31,8 +32,8 @@ def build_session(master: str = "local[*]", app: str = "postpulse",
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    for key, value in conf.items():
-        builder = builder.config(key.replace("__", "."), value)
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
