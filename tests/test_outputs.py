@@ -118,3 +118,16 @@ def test_stored_posts_prune_by_date(spark, posts_from, tmp_path):
     assert "PartitionFilters: [isnotnull(created_date" in plan
     assert "PushedFilters: [IsNotNull(created_ts), GreaterThanOrEqual(created_ts" in plan
     assert sorted(r["reason"] for r in sp.stored_rejects(spark, path).collect()) == []
+
+
+def test_ascii_only_labels_replace_non_ascii_keywords_after_ranking(spark):
+    rows = [("keywords", dt.datetime(2024, 1, 1, 4), dt.datetime(2024, 1, 1, 5), 1, "café", 3, None),
+            ("keywords", dt.datetime(2024, 1, 1, 4), dt.datetime(2024, 1, 1, 5), 2, "😀", 2, None),
+            ("keywords", dt.datetime(2024, 1, 1, 4), dt.datetime(2024, 1, 1, 5), 3, "flu", 1, None)]
+    ranked = spark.createDataFrame(rows, RANKED_SCHEMA)
+    records = [r["record"] for r in rv.csv_records(ranked, ascii_only=True)
+               .filter("report = 'keywords' AND record_no > 0").orderBy("record_no").collect()]
+    assert [r.split(",")[2] for r in records] == ["emoji[:)]", "emoji[:)]", "flu"]
+    headed = ranked.select("report", "window_start", "window_end", "participants").distinct()
+    lines = [r["line"] for r in rv.text_lines(ranked, headed, ascii_only=True).orderBy("line_no").collect()]
+    assert lines[1:] == ["1. emoji :) 3", "2. emoji :) 2", "3. flu 1"]
