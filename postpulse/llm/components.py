@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,3 +41,16 @@ def components(links: DataFrame) -> DataFrame:
         if stars.join(roots, "high", "left_semi").isEmpty() and crossed.isEmpty():
             return stars.select(F.col("high").alias("id"), F.col("low").alias("component_id")).union(roots.select("high", "high"))
         stars = cut(_star(_star(stars, True), False))
+
+
+def local_components(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest position that each of ``size`` positions reaches by the links (a, b)."""
+    label = np.arange(size)
+    while len(a):
+        before, least = label.copy(), np.minimum(label[a], label[b])
+        np.minimum.at(label, a, least)
+        np.minimum.at(label, b, least)
+        label = label[label]
+        if (label == before).all():
+            break
+    return label

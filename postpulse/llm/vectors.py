@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postpulse.llm.components import components
+from postpulse.llm.components import components, local_components
 from postpulse.llm.shipping import ship_code
 from postpulse.operators.materialize import cut
 
@@ -71,17 +71,6 @@ def dual_traversal(points: np.ndarray, one: Cover, other: Cover, similarity: flo
     return tuple(np.concatenate(side) for side in zip(*found, strict=True))
 
 
-def local_components(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The smallest position that each position reaches by the links (a, b)."""
-    label = np.arange(size)
-    while len(a):
-        before, least = label.copy(), np.minimum(label[a], label[b])
-        np.minimum.at(label, a, least)
-        np.minimum.at(label, b, least)
-        label = label[label]
-        if (label == before).all():
-            break
-    return label
 
 
 def _squared(x: str, y: str) -> Column:
