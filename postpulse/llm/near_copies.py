@@ -23,7 +23,7 @@ from postpulse.operators.materialize import cut
 WORDS = 5
 BANDS, BAND_HASHES = 32, 4
 TOLERANCE = 1e-6
-BLOCK_ROWS = 200
+BLOCK_ROWS = 500
 WORD = re.compile(r"\w+")
 MEMO_WORDS = 500_000
 _numbers = np.random.default_rng(23)
