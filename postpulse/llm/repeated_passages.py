@@ -23,7 +23,7 @@ from postpulse.operators.materialize import cut
 LENGTH = 400
 ANCHOR = 64
 BUCKET_ROWS = 2_000
-HOT_ROWS = 500
+HOT_ROWS = 5_000
 
 
 @cache
