@@ -22,12 +22,13 @@ from postpulse.operators.materialize import cut
 
 WORDS = 5
 BANDS, BAND_HASHES = 32, 4
-TOLERANCE = 1e-6
+TOLERANCE = 1e-9
 BLOCK_ROWS = 500
 WORD = re.compile(r"\w+")
 MEMO_WORDS = 500_000
 _numbers = np.random.default_rng(23)
-MULTIPLIERS = _numbers.integers(1, 1 << 63, BANDS * BAND_HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
+MULTIPLIERS = _numbers.integers(1, 1 << 31, BANDS * BAND_HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
+FLIPS = _numbers.integers(0, 1 << 32, BANDS * BAND_HASHES, np.uint32)
 BAND_MULTIPLIERS = _numbers.integers(1, 1 << 63, BAND_HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -63,16 +64,17 @@ def shingles(text: str | None) -> np.ndarray:
 
 
 def minhashes(grams: np.ndarray) -> np.ndarray:
-    """The least value of the set under each of 128 hash functions."""
-    least = np.full(len(MULTIPLIERS), np.iinfo(np.uint64).max, np.uint64)
-    for start in range(0, len(grams), 1024):
-        least = np.minimum(least, (grams[start:start + 1024, None] * MULTIPLIERS).min(axis=0))
+    """The least 32-bit value of the set under each of 128 hash functions."""
+    short = (grams >> np.uint64(32)).astype(np.uint32)
+    least = np.full(len(MULTIPLIERS), np.iinfo(np.uint32).max, np.uint32)
+    for start in range(0, len(short), 1024):
+        least = np.minimum(least, ((short[start:start + 1024, None] ^ FLIPS) * MULTIPLIERS).min(axis=0))
     return least
 
 
 def band_keys(signature: np.ndarray) -> np.ndarray:
     """One key per band of four MinHash values; equal bands give equal keys."""
-    mixed = (signature.reshape(*signature.shape[:-1], BANDS, BAND_HASHES) >> np.uint64(7)) * BAND_MULTIPLIERS
+    mixed = (signature.reshape(*signature.shape[:-1], BANDS, BAND_HASHES).astype(np.uint64) + np.uint64(1)) * BAND_MULTIPLIERS
     return np.bitwise_xor.reduce(mixed ^ (mixed >> np.uint64(31)), axis=-1).view(np.int64)
 
 
