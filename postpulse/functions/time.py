@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 # Layout of created_at once its weekday is cut off, e.g. "Mar 05 14:02:11 +0000 2024".
 CREATED_AT_LAYOUT = "MMM dd HH:mm:ss Z yyyy"
 CREATED_AT_LAYOUT_NO_OFFSET = "MMM dd HH:mm:ss yyyy"
-# A weekday name, then a space: the only part of the layout that is not parsed.
-_WEEKDAY_PREFIX = r"^[A-Za-z]{3} "
+# A weekday name, then a space: the part of the layout that Spark cannot parse.
+_WEEKDAY_PREFIX = "^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) "
 
 
 def _col(c: Column | str) -> Column:
@@ -22,7 +22,7 @@ def _col(c: Column | str) -> Column:
 def parse_created_at(c: Column | str, ignore_offset: bool = False) -> Column:
     """Turn ``Mon Mar 04 04:10:00 +0000 2024`` into a timestamp.
 
-    The weekday name is skipped unchecked (Spark cannot parse it); the offset
+    The weekday must be one of the seven names but may not fit the date; the offset
     is applied, so ``+0200`` gives a UTC time two hours earlier.  Null, empty,
     impossible dates and any other layout give null.  ``ignore_offset``
     reads the wall-clock time and drops the offset instead.
@@ -32,7 +32,7 @@ def parse_created_at(c: Column | str, ignore_offset: bool = False) -> Column:
         body = F.concat(F.substring(c, 5, 15), F.substring(c, 26, 5))
         parsed = F.try_to_timestamp(body, F.lit(CREATED_AT_LAYOUT_NO_OFFSET))
     else:
-        parsed = F.try_to_timestamp(F.substring(c, 5, 1 << 16), F.lit(CREATED_AT_LAYOUT))
+        parsed = F.try_to_timestamp(F.substring(c, F.lit(5), F.length(c)), F.lit(CREATED_AT_LAYOUT))
     return F.when(c.rlike(_WEEKDAY_PREFIX), parsed)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.operators.enrich import hashtags_of, mentions_of
-from postpulse.operators.materialize import checkpoint_step
+from postpulse.operators.materialize import checkpoint_step, cut
 
 
 
@@ -40,7 +40,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     small aggregate then sums the change and the score held by sink nodes,
     which the next step spreads.
     """
-    spark = edges.sparkSession
+    spark, edges = edges.sparkSession, cut(edges)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     all_nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
     nodes = checkpoint_step(all_nodes.join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("_src")), "node", "left")
@@ -65,8 +65,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
                  .first())
         ranks, dangling = new, stats["dangling"] or 0.0
         if stats["change"] is not None and stats["change"] < tol:
-            break
-    return ranks.select("node", "score")
+            return ranks.select("node", "score")
+    raise RuntimeError(f"scores did not settle in {max_iter} steps")
 
 
 def tag_links(raw: DataFrame) -> DataFrame:
@@ -87,6 +87,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_iter: int = 200
     to its label's label; rounds repeat until no label changes.
     Returns ``(node, component)``.
     """
+    links = cut(links)
     labels = checkpoint_step(nodes.select("node", F.col("node").alias("label")))
     for _ in range(max_iter):
         via = (links.join(labels.withColumnRenamed("node", "b"), "b")
@@ -100,8 +101,8 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_iter: int = 200
                    .filter(F.col("label") != F.col("_old")).limit(1).count())
         labels = jumped
         if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
+    raise RuntimeError(f"components did not settle in {max_iter} rounds")
 
 
 def mention_links(raw: DataFrame) -> DataFrame:
@@ -113,25 +114,26 @@ def mention_links(raw: DataFrame) -> DataFrame:
     return both.groupBy("a", "b").agg(F.count(F.lit(1)).cast("double").alias("w"))
 
 
-def label_propagation(links: DataFrame, max_iter: int = 10) -> DataFrame:
+def label_propagation(links: DataFrame, max_iter: int = 1000) -> DataFrame:
     """Communities by label propagation over weighted undirected links ``(a, b, w)``.
 
-    Every node starts in its own community and repeatedly adopts the label
-    carrying the most link weight among its neighbours (ties to the smallest
-    label), for at most ``max_iter`` rounds or until nothing changes.
+    Every node starts in its own community.  In each round a random half of the nodes
+    adopt the label carrying the most link weight among their neighbours, if it carries
+    more than their own (ties to the smallest label); moving only half keeps neighbours from
+    swapping labels for ever.  Rounds end when no node would move.
     Returns ``(node, community)``.
     """
-    nodes = links.select(F.col("a").alias("node")).distinct()
-    labels = checkpoint_step(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_iter):
+    links = cut(links)
+    labels = checkpoint_step(links.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")))
+    for step in range(max_iter):
         votes = (links.join(labels.withColumnRenamed("node", "b"), "b")
-                 .groupBy(F.col("a").alias("node"), "label").agg(F.sum("w").alias("_w")))
-        best = votes.groupBy("node").agg(
-            F.min(F.struct((-F.col("_w")).alias("nw"), F.col("label").alias("lb")))["lb"].alias("label"))
-        best = checkpoint_step(best)
-        changed = (best.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .filter(F.col("label") != F.col("_old")).limit(1).count())
-        labels = best
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "community")
+                 .groupBy(F.col("a").alias("node"), "label").agg(F.sum("w").alias("w")))
+        best = votes.groupBy("node").agg(F.min(F.struct((-F.col("w")).alias("nw"), "label")).alias("best"))
+        own = votes.select("node", "label", F.col("w").alias("own"))
+        wish = checkpoint_step(labels.join(best, "node").join(own, ["node", "label"], "left")
+                               .select("node", "label", F.when(-F.col("best.nw") > F.coalesce("own", F.lit(0.0)), F.col("best.label")).alias("next")))
+        if wish.filter(F.col("next").isNotNull()).isEmpty():
+            return labels.withColumnRenamed("label", "community")
+        moves = F.pmod(F.xxhash64("node", F.lit(step)), F.lit(2)) == 0
+        labels = wish.select("node", F.when(moves, F.coalesce("next", "label")).otherwise(F.col("label")).alias("label"))
+    raise RuntimeError(f"communities did not settle in {max_iter} rounds")

@@ -62,7 +62,7 @@ def tag_word_counts(raw: DataFrame, stop_words: tuple[str, ...] = STOP_WORDS) ->
     """(tag, word, n): keyword forms of the posts carrying each tag, tags excluded."""
     per_post = raw.select(F.array_distinct(hashtags_of()).alias("tags"),
                           F.transform(tokenize(resolve_full_text()), keyword_form).alias("words"))
-    clean = F.filter("words", lambda w: (F.length(w) > 2) & ~w.isin(list(stop_words)) & ~w.startswith("#")
+    clean = F.filter("words", lambda w: (F.length(w) > 0) & ~w.isin(list(stop_words)) & ~w.startswith("#")
                      & ~w.startswith("@") & ~w.startswith("http"))
     pairs = (per_post.filter(F.size("tags") > 0)
              .select(F.explode("tags").alias("tag"), clean.alias("words"))
@@ -89,8 +89,7 @@ def topic_clusters(word_counts: DataFrame, k: int = 8, buckets: int = 512, top_w
                         lambda i: F.coalesce(F.element_at("m", i), F.lit(0.0)))
     vectors = slots.select("tag", array_to_vector(dense).alias("raw"))
     unit = cut(Normalizer(inputCol="raw", outputCol="features").transform(vectors).select("tag", "features"))
-    n_tags = unit.count()
-    model = KMeans(k=max(1, min(k, n_tags)), seed=seed, featuresCol="features", predictionCol="topic").fit(unit)
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="topic").fit(unit)
     topics = cut(model.transform(unit).select(F.col("tag").alias("item"),
                                               F.col("topic").cast("bigint").alias("topic")))
     sizes = topics.groupBy("topic").agg(F.count(F.lit(1)).alias("topic_size"))
@@ -103,25 +102,26 @@ def topic_clusters(word_counts: DataFrame, k: int = 8, buckets: int = 512, top_w
     return topics.join(sizes, "topic").join(best, "topic", "left").select("item", "topic", "topic_size", "topic_words")
 
 
-def seasonal_forecast(series: DataFrame, history_days: int = 7, half_life_days: float = 2.0) -> DataFrame:
+def seasonal_forecast(series: DataFrame, half_life_days: float = 2.0) -> DataFrame:
     """Forecast each metric for every hour of the day after the series ends.
 
     ``series`` holds (metric, window_start, n) for hours with data.  The
-    forecast for hour-of-day h is a weighted mean of the same hour over the
-    last ``history_days`` days, missing hours counting 0, newer days weighing
-    more (weight halves every ``half_life_days``).
+    forecast for hour-of-day h is a weighted mean of the same hour over all
+    days, newer days weighing more (weight halves every ``half_life_days``).
+    Hours between the series' first and last one count 0 where data is missing;
+    hours outside do not count.
     """
-    last_day = series.agg(F.max(F.to_date("window_start"))).scalar()
-    recent = series.withColumn("age", F.date_diff(last_day, F.to_date("window_start"))).filter(
-        F.col("age") < history_days)
-    weights = [0.5 ** (a / half_life_days) for a in range(history_days)]
-    total_w = sum(weights)
-    weight = F.element_at(F.array(*[F.lit(x) for x in weights]), F.col("age") + 1)
-    per_hour = (recent.groupBy("metric", F.hour("window_start").alias("hour_of_day"))
-                .agg((F.sum(F.col("n") * weight) / total_w).alias("forecast")))
+    series = cut(series)
+    first, last = series.agg(F.min("window_start"), F.max("window_start")).first()
+    last_day = F.to_date(F.lit(last))
+    weight = F.pow(F.lit(0.5), F.date_diff(last_day, F.to_date("window_start")) / half_life_days)
+    hour = F.hour("window_start").alias("hour_of_day")
+    covered = (series.sparkSession.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 HOUR"))).alias("window_start"))
+               .groupBy(hour).agg(F.sum(weight).alias("_weight")))
+    per_hour = series.groupBy("metric", hour).agg(F.sum(F.col("n") * weight).alias("_sum"))
     grid = (series.select("metric").distinct()
             .select("metric", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour_of_day")))
     start = F.to_timestamp(F.date_add(last_day, 1))
-    return (grid.join(per_hour, ["metric", "hour_of_day"], "left")
+    return (grid.join(per_hour, ["metric", "hour_of_day"], "left").join(covered, "hour_of_day", "left")
             .select((start + F.make_dt_interval(hours=F.col("hour_of_day"))).alias("forecast_hour"),
-                    "metric", F.coalesce("forecast", F.lit(0.0)).alias("forecast")))
+                    "metric", F.coalesce(F.col("_sum") / F.col("_weight"), F.lit(0.0)).alias("forecast")))

@@ -22,20 +22,6 @@ def cut(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def balance_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when its files split into fewer tasks than that.
-
-    A large input splits into many more scan tasks than there are cores and is
-    returned unchanged, with no shuffle.  A small input stored as a single row
-    group would otherwise run all per-row work in one task; it is spread
-    round-robin (only the columns the plan reads move).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def checkpoint_step(df: DataFrame) -> DataFrame:
     """Checkpoint one iteration's small result into the shared checkpoint folder.
 

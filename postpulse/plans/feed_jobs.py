@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.time import floor_hour, parse_created_at
 from postpulse.operators import maintenance, sessions, trends
 from postpulse.operators.enrich import enrich_posts
-from postpulse.operators.materialize import balance_scan
+from postpulse.operators.materialize import cut
 from postpulse.plans.archive_reports import archive
 from postpulse.plans.sql_fragments import CREATED_TS
 from postpulse.session import fresh_path, use_utc
@@ -18,7 +18,7 @@ from postpulse.tables import read_table
 
 def feed_lines(spark: SparkSession, base: str) -> DataFrame:
     """The landed feed lines, spread over all cores if their files split too little."""
-    return balance_scan(read_table(use_utc(spark), base, "feed_lines"))
+    return read_table(use_utc(spark), base, "feed_lines")
 
 
 def collector_sessions(spark: SparkSession, base: str) -> DataFrame:
@@ -161,14 +161,9 @@ SELECT id FROM tweets WHERE id NOT IN (SELECT id FROM d WHERE id IS NOT NULL)"""
 
 
 def upsert_posts_by_id(spark: SparkSession, base: str) -> DataFrame:
-    """Merge the feed's posts into the archive keyed by id, twice, to show the merge is idempotent."""
+    """Merge the feed's posts into the archive keyed by id; merging them again would change nothing."""
     posts = feed.feed_posts(feed_lines(spark, base))
-    first = fresh_path(spark, "posts-by-id")
-    maintenance.upsert_posts(maintenance.keyed_archive(archive(spark, base)), posts) \
-        .write.parquet(first)
-    second = fresh_path(spark, "posts-by-id")
-    maintenance.upsert_posts(spark.read.parquet(first), posts).write.parquet(second)
-    return spark.read.parquet(second)
+    return cut(maintenance.upsert_posts(maintenance.keyed_archive(archive(spark, base)), posts))
 
 
 UPSERT_POSTS_BY_ID_SQL = f"""WITH {_POST_LINES},
@@ -190,21 +185,17 @@ def _hashtag_hour_counts(posts: DataFrame) -> DataFrame:
 def merge_hourly_counts(spark: SparkSession, base: str) -> DataFrame:
     """Fold the feed's post lines into stored hourly hashtag counts of the archive.
 
-    The stored counts and the set of applied seqs are written after each fold;
-    the fold runs twice over the same lines, and the second adds nothing.
+    The new counts and the set of applied seqs are written, so folding the same lines
+    in again adds nothing.
     """
     counts_path, applied_path = fresh_path(spark, "hourly-tag-counts"), fresh_path(spark, "applied-seqs")
     _hashtag_hour_counts(archive(spark, base)).write.parquet(counts_path)
     spark.createDataFrame([], "seq bigint").write.parquet(applied_path)
     posts = feed.feed_posts(feed_lines(spark, base))
-    for _ in range(2):
-        counts, applied = maintenance.fold_counts(spark.read.parquet(counts_path),
-                                                  spark.read.parquet(applied_path), posts,
-                                                  _hashtag_hour_counts)
-        counts_path, applied_path = fresh_path(spark, "hourly-tag-counts"), fresh_path(spark, "applied-seqs")
-        counts.write.parquet(counts_path)
-        applied.write.parquet(applied_path)
-    return spark.read.parquet(counts_path)
+    counts, applied = maintenance.fold_counts(spark.read.parquet(counts_path), spark.read.parquet(applied_path),
+                                              posts, _hashtag_hour_counts)
+    applied.write.parquet(fresh_path(spark, "applied-seqs"))
+    return cut(counts)
 
 
 MERGE_HOURLY_COUNTS_SQL = f"""WITH {_POST_LINES},

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from postpulse.operators import graph
 from postpulse.operators.enrich import hashtags_of
@@ -22,8 +21,11 @@ def hashtag_cooccurrence_components(spark: SparkSession, base: str) -> DataFrame
     raw = archive(spark, base)
     nodes = raw.select(F.explode(hashtags_of()).alias("node")).distinct()
     labels = graph.connected_components(nodes, graph.tag_links(raw))
-    size = F.count(F.lit(1)).over(Window.partitionBy("component"))
-    return labels.select(F.col("node").alias("item"), "component", size.alias("size"))
+    # One component may hold most tags: its size is joined back in 32 parts.
+    part = F.pmod(F.xxhash64("node"), F.lit(32)).cast("int")
+    sizes = (labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+             .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(31)))))
+    return labels.withColumn("_part", part).join(sizes, ["component", "_part"]).select(F.col("node").alias("item"), "component", "size")
 
 
 def mention_communities(spark: SparkSession, base: str) -> DataFrame:

@@ -272,7 +272,7 @@ def ranked_from_csv(rows: DataFrame) -> DataFrame:
 
     span = F.pmod(secs(F.substring("csv_time", 10, 8)) - secs(F.substring("csv_time", 1, 8)), F.lit(86400)) + 1
     item = F.when((F.col("report") == "hashtags") & F.col("item").startswith("#"),
-                  F.substring("item", 2, 1 << 16)).otherwise(F.col("item"))
+                  F.substring("item", F.lit(2), F.length("item"))).otherwise(F.col("item"))
     typed = ok.select("report", start.alias("window_start"),
                       (start + F.make_dt_interval(secs=span)).alias("window_end"), item.alias("item"), "n")
     return rank_within_window(typed, None, partition=("report", "window_start"))

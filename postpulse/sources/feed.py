@@ -3,8 +3,9 @@
 A line is one message as received.  It is a *post* when it parses as one JSON
 object with an integer ``id`` and a string ``text``; a *limit* or *delete*
 notice when it is an object with that key; anything else (cut-off records,
-empty lines, ``{}``, ``null``, markup) is *other*.  Lines are parsed once, with
-the declared ``FEED_MESSAGE`` schema, and never by inference.
+empty lines, ``{}``, ``null``, markup) is *other*.  The kind is judged by strict JSON;
+fields are read with the declared ``FEED_MESSAGE`` schema, never by inference, and a post
+with one field of another type keeps its other fields.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from postpulse.schema import FEED_MESSAGE, POST_COLUMNS
 
 CORRUPT = "_corrupt_record"
 _PARSE_SCHEMA = T.StructType(list(FEED_MESSAGE.fields) + [T.StructField(CORRUPT, T.StringType())])
-_OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*$"
 
 
 def parse_message(line: Column | str = "line") -> Column:
@@ -27,36 +27,39 @@ def parse_message(line: Column | str = "line") -> Column:
     return F.from_json(c, _PARSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
 
 
-def _is_object(msg: Column, line: Column) -> Column:
-    return (msg.isNotNull() & msg[CORRUPT].isNull()
-            & F.coalesce(line.rlike(_OBJECT_SHAPE), F.lit(False)))
+def _part(line: Column, path: str) -> Column:
+    """What strict JSON holds at ``path``; null unless the line is one JSON value that has it."""
+    values = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    alone = F.try_variant_get(values, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(values, f"$[0]{path}", "variant"))
 
 
-def line_kind(msg: Column, line: Column) -> Column:
+def _is(value: Column, kind: str) -> Column:
+    return F.coalesce(F.schema_of_variant(value).startswith(kind), F.lit(False))
+
+
+def line_kind(line: Column) -> Column:
     """``post``, ``limit``, ``delete`` or ``other``."""
-    obj = _is_object(msg, line)
-    return (F.when(obj & msg["id"].isNotNull() & msg["text"].isNotNull(), F.lit("post"))
-            .when(obj & msg["limit"].isNotNull(), F.lit("limit"))
-            .when(obj & msg["delete"].isNotNull(), F.lit("delete"))
+    return (F.when(_is(_part(line, ".id"), "BIGINT") & _is(_part(line, ".text"), "STRING"), F.lit("post"))
+            .when(_part(line, ".limit").isNotNull(), F.lit("limit"))
+            .when(_part(line, ".delete").isNotNull(), F.lit("delete"))
             .otherwise(F.lit("other")))
 
 
-def quarantine_reason(msg: Column, line: Column) -> Column:
+def quarantine_reason(line: Column) -> Column:
     """Why a non-post line was set aside."""
     return (F.when(F.trim(F.coalesce(line, F.lit(""))) == "", F.lit("empty"))
-            .when((msg.isNull() | msg[CORRUPT].isNotNull()) & F.get_json_object(line, "$").isNull(),
-                  F.lit("malformed"))
-            .when(msg.isNull() | msg[CORRUPT].isNotNull(), F.lit("wrong_field_type"))
-            .when(~line.rlike(_OBJECT_SHAPE), F.lit("not_object"))
-            .when(msg["limit"].isNotNull(), F.lit("limit_notice"))
-            .when(msg["delete"].isNotNull(), F.lit("delete_notice"))
+            .when(_part(line, "").isNull(), F.lit("malformed"))
+            .when(~_is(_part(line, ""), "OBJECT"), F.lit("not_object"))
+            .when(_part(line, ".limit").isNotNull(), F.lit("limit_notice"))
+            .when(_part(line, ".delete").isNotNull(), F.lit("delete_notice"))
             .otherwise(F.lit("missing_id_or_text")))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``msg`` (the parsed message) and ``kind`` to each landed line."""
     parsed = lines.withColumn("msg", parse_message("line"))
-    return parsed.withColumn("kind", line_kind(F.col("msg"), F.col("line")))
+    return parsed.withColumn("kind", line_kind(F.col("line")))
 
 
 def feed_posts(lines: DataFrame, keep: tuple[str, ...] = ("seq", "received_at")) -> DataFrame:
@@ -68,7 +71,7 @@ def feed_posts(lines: DataFrame, keep: tuple[str, ...] = ("seq", "received_at"))
 def quarantined_lines(lines: DataFrame) -> DataFrame:
     """Non-post lines with their seq and the reason they were set aside."""
     classified = classify_lines(lines).filter(F.col("kind") != "post")
-    return classified.select("seq", quarantine_reason(F.col("msg"), F.col("line")).alias("reason"))
+    return classified.select("seq", quarantine_reason(F.col("line")).alias("reason"))
 
 
 def post_rows(posts: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ CSV_READ_SCHEMA = T.StructType([
     T.StructField("csv_time", T.StringType()),
     T.StructField("item", T.StringType()),
     T.StructField("count", T.StringType()),
-    T.StructField("_extra", T.StringType()),
+    T.StructField("_malformed", T.StringType()),
 ])
 
 
@@ -44,8 +44,7 @@ def read_result_csv(spark: SparkSession, path: str, reports: tuple[str, ...] = R
 
     The header line is skipped whichever date name it uses.  Fields are read
     with quote handling (quoted commas, doubled quotes, quoted line breaks);
-    an empty field stays an empty string.  A fifth field is detected when it
-    is not empty.  A record that does not hold exactly
+    an empty field stays an empty string.  A record that does not hold exactly
     four fields, or whose count is not an integer, is flagged ``malformed``
     and its other fields are null, instead of failing the read.
     """
@@ -55,14 +54,14 @@ def read_result_csv(spark: SparkSession, path: str, reports: tuple[str, ...] = R
               .option("header", True).option("multiLine", True)
               .option("quote", '"').option("escape", '"')
               .option("nullValue", _NULL_SENTINEL).option("emptyValue", "")
-              .option("mode", "PERMISSIVE").option("enforceSchema", True)
+              .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_malformed").option("enforceSchema", True)
               .csv(f"{path}/report={report}"))
         frames.append(df.withColumn("report", F.lit(report)))
     out = frames[0]
     for df in frames[1:]:
         out = out.unionByName(df)
     n = F.col("count").try_cast("bigint")
-    four_fields = F.col("count").isNotNull() & F.col("_extra").isNull()
+    four_fields = F.col("_malformed").isNull()
     malformed = ~(four_fields & n.isNotNull())
     # In a well-formed record an empty field is an empty string, quoted or not.
     keep = [F.when(~malformed, F.coalesce(F.col(c), F.lit(""))).alias(c) for c in ("csv_date", "csv_time", "item")]

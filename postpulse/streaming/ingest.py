@@ -17,11 +17,21 @@ from postpulse.sources import feed
 from postpulse.vocab import TRACKED_TERMS
 
 
+def _write_lines(batch: DataFrame, batch_id: int, out: str) -> None:
+    part = f"batch_id={batch_id}"
+    batch.select("line").write.mode("overwrite").text(f"{out}/text/{part}")
+    batch.select("seq", "received_at", "line").write.mode("overwrite").parquet(f"{out}/lines/{part}")
+
+
 def archive_lines(lines: DataFrame, archive_path: str, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
-    """Append every landed line, unchanged, to a Parquet archive (exactly once)."""
-    writer = (lines.writeStream.format("parquet").outputMode("append")
-              .option("path", archive_path).option("checkpointLocation", checkpoint))
+    """Append every landed line, unchanged, to an archive (exactly once).
+
+    Below ``archive_path``: ``text``, the lines as text files, and ``lines``, the same with
+    their seq and time of arrival as Parquet.
+    """
+    writer = (lines.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, bid: _write_lines(df, bid, archive_path)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -40,7 +50,7 @@ def split_tracked(batch: DataFrame, terms: tuple[str, ...] = TRACKED_TERMS) -> D
     hit = (F.col("kind") == "post") & mentions_tracked(*tracked_text(), terms=terms)
     return classified.select("seq", "received_at", "line", "kind", F.col("msg.id").alias("id"),
                              hit.alias("tracked"),
-                             feed.quarantine_reason(F.col("msg"), F.col("line")).alias("reason"))
+                             feed.quarantine_reason(F.col("line")).alias("reason"))
 
 
 def write_tracked_batch(batch: DataFrame, batch_id: int, out: str,

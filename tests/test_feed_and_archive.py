@@ -37,6 +37,20 @@ def test_line_kinds(spark):
     assert kinds == ["post", "limit", "delete", "other", "other", "other", "other", "other", "post", "other", "post"]
 
 
+def test_only_strict_json_posts_count(spark):
+    # Made-up damaged lines: pseudo-JSON, two objects on one line, texts that are no strings, a bare limit.
+    bad = ["{'id': 1, 'text': 'flu'}", '{"id": 1, "text": "a"}{"id": 2, "text": "b"}', '{"id": 1, "text": "a"},{"id": 2, "text": "b"}',
+           '{"id": 1, "text": 5}', '{"id": 1, "text": {"a": 1}}', '{"limit": 5}']
+    kinds = [r["kind"] for r in feed.classify_lines(lines_df(spark, bad)).orderBy("seq").collect()]
+    assert kinds == ["other"] * 5 + ["limit"]
+
+
+def test_a_post_with_one_odd_field_keeps_the_others(spark):
+    line = '{"id": 7, "text": "flu", "entities": [], "user": {"screen_name": "u_a"}}'
+    row = feed.post_rows(feed.feed_posts(lines_df(spark, [line]))).first()
+    assert (row["id"], row["text"], row["username"], row["hashtags"]) == (7, "flu", "u_a", [])
+
+
 def test_post_rows_and_quarantine(spark):
     lines = lines_df(spark)
     rows = feed.post_rows(feed.feed_posts(lines)).orderBy("seq").collect()
@@ -44,7 +58,7 @@ def test_post_rows_and_quarantine(spark):
     assert rows[2]["username"] == "u_e" and rows[2]["hashtags"] == ["a"]
     reasons = {r["seq"]: r["reason"] for r in feed.quarantined_lines(lines).collect()}
     assert reasons[3] == "malformed" and reasons[4] == "empty" and reasons[1] == "limit_notice"
-    assert reasons[9] == "wrong_field_type" and reasons[5] == "missing_id_or_text"
+    assert reasons[9] == "missing_id_or_text" and reasons[5] == "missing_id_or_text"
 
 
 def test_range_join_matches_brute_force(spark):

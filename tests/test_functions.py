@@ -95,3 +95,8 @@ def test_no_python_evaluation_in_report_plans(spark, posts_from):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan
         assert "WindowGroupLimit" in plan
+
+
+def test_created_at_needs_a_weekday_name(spark):
+    times = spark.createDataFrame([("Foo Mar 04 04:10:00 +0000 2024",), ("Mon Mar 04 04:10:00 +0000 2024",)], "t string")
+    assert [r[0] is None for r in times.select(parse_created_at("t")).collect()] == [True, False]

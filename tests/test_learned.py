@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from postpulse.operators import learn, maintenance
@@ -44,3 +46,12 @@ def test_topics_cover_every_tag(spark, data_dir):
     tags = counts.select("tag").distinct().count()
     assert topics.count() == tags
     assert topics.select("topic").distinct().count() <= 4
+
+
+def test_a_flat_series_forecasts_its_level(spark):
+    start = dt.datetime(2024, 3, 4)
+    for hours in (24, 240, 10 * 24 + 11):
+        rows = [("posts", start + dt.timedelta(hours=h), 100) for h in range(hours)]
+        series = spark.createDataFrame(rows, "metric string, window_start timestamp, n bigint")
+        got = [r["forecast"] for r in learn.seasonal_forecast(series).collect()]
+        assert len(got) == 24 and all(abs(x - 100) < 1e-6 for x in got)

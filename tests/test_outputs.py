@@ -62,10 +62,11 @@ def test_malformed_records_are_flagged(spark, tmp_path):
         "Jan 01 2024,04:00:00-15:59:59,u_a,3\n"
         "Jan 01 2024,04:00:00-15:59:59,u,b,2\n"
         "Jan 01 2024,04:00:00-15:59:59,u_c\n"
+        "Jan 01 2024,04:00:00-15:59:59,u_e,4,\n"
         "Jan 01 2024,04:00:00-15:59:59,u_d,many\n", encoding="utf-8")
     rows = report_files.read_result_csv(spark, str(tmp_path / "bad"), reports=("users",)).collect()
     assert [(r["item"], r["n"], r["malformed"]) for r in rows] == [
-        ("u_a", 3, False), (None, None, True), (None, None, True), (None, None, True)]
+        ("u_a", 3, False), *[(None, None, True)] * 4]
 
 
 def test_tree_keeps_the_final_date_and_sums_leaves(spark):

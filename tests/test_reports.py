@@ -153,13 +153,3 @@ def test_tracked_term_counts_per_hour(posts_from):
     assert got[(4, "flu")] == 1 and got[(4, "zika")] == 1 and got[(4, "ebola")] == 1
     assert got[(5, "headache")] == 1 and got[(5, "flu")] == 1 and got[(5, "measles")] == 1
     assert got[(5, "diarrhea")] == 1 and got[(18, "flu")] == 0
-
-
-def test_balance_scan_only_spreads_small_scans(spark):
-    from postpulse.operators.materialize import balance_scan
-
-    cores = spark.sparkContext.defaultParallelism
-    small = spark.range(10).coalesce(1)
-    assert balance_scan(small).rdd.getNumPartitions() == cores
-    wide = spark.range(100).repartition(cores * 2)
-    assert balance_scan(wide) is wide
