@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from postpulse.operators.materialize import cut
 from postpulse.session import fresh_path
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk; without reserving log space up front, which adds up over many partitions.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def plain_text(text: str = "text") -> Column:
@@ -34,18 +37,20 @@ def fold_into_state(spark: SparkSession, landed: str, state: str) -> DataFrame:
     earlier ones, and a restarted stream goes on where it stopped.
     Returns (digest, keep_id, locator, size).
     """
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         (spark.readStream.schema(spark.read.parquet(landed).schema).parquet(landed)
          .groupBy("digest").agg(F.max(F.struct("doc_id", "locator")).alias("kept"), F.count(F.lit(1)).alias("size"))
          .writeStream.format("noop").outputMode("update").option("checkpointLocation", state)
          .trigger(availableNow=True).start().awaitTermination())
     finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     return (spark.read.format("statestore").load(state)
             .select("key.digest", F.col("value.max.doc_id").alias("keep_id"), "value.max.locator", F.col("value.count").alias("size")))
 
