@@ -22,12 +22,8 @@ from postpulse.vocab import STOP_WORDS
 
 
 def post_texts(raw: DataFrame) -> DataFrame:
-    """One row per distinct post id with its own and resolved text joined.
-
-    Copies of a post share their content, so any copy stands for it.
-    """
-    text = F.concat_ws(" \n ", F.col("text"), resolve_full_text())
-    return raw.groupBy("id").agg(F.max(text).alias("doc"))
+    """Each row's id with its own and resolved text joined."""
+    return raw.select("id", F.concat_ws(" \n ", F.col("text"), resolve_full_text()).alias("doc"))
 
 
 def report_classifier(num_features: int = 1 << 18, reg: float = 0.01) -> Pipeline:
@@ -47,15 +43,17 @@ def score_reports(raw: DataFrame, labels: DataFrame, holdout_mod: int = 5) -> Da
     ``labels`` holds ``(id, label)`` with a non-null boolean label.  Ids with
     ``id % holdout_mod == 0`` are never trained on.  Returns id, score (the
     probability of a first-person report) and label (score >= 0.5).
+
+    Labelled posts are staged once for training.  Every row is scored where it is read;
+    copies of a post share their content, so any copy's score stands for it.
     """
     docs = post_texts(raw)
-    train = (docs.join(labels.filter(F.col("label").isNotNull()), "id")
-             .filter(F.col("id") % holdout_mod != 0)
-             .withColumn("target", F.col("label").cast("double")))
+    taught = labels.filter(F.col("label").isNotNull() & (F.col("id") % holdout_mod != 0))
+    train = cut(docs.join(taught, "id").groupBy("id")
+                .agg(F.max("doc").alias("doc"), F.first("label").cast("double").alias("target")))
     model = report_classifier().fit(train)
-    scored = model.transform(docs)
-    score = vector_to_array("probability")[1]
-    return scored.select("id", score.alias("score"), (score >= 0.5).alias("label"))
+    scored = model.transform(docs).select("id", vector_to_array("probability")[1].alias("score"))
+    return scored.groupBy("id").agg(F.max("score").alias("score")).withColumn("label", F.col("score") >= 0.5)
 
 
 def tag_word_counts(raw: DataFrame, stop_words: tuple[str, ...] = STOP_WORDS) -> DataFrame:

@@ -19,13 +19,16 @@ STORED_COLUMNS = ("id", "created_ts", "created_date", "username", "full_text", "
 
 
 def store_posts(raw: DataFrame, path: str) -> None:
-    """Enrich every archive row and write it as Parquet partitioned by ``created_date``."""
+    """Enrich every archive row and write it as Parquet partitioned by ``created_date``.
+
+    Rows are gathered by date first, so a day is a few full files; Spark splits large days.
+    """
     ts = parse_created_at("created_at")
     enriched = raw.select(
         "id", "created_at", ts.alias("created_ts"), F.to_date(ts).alias("created_date"),
         F.col("user.screen_name").alias("username"), resolve_full_text().alias("full_text"),
         hashtags_of().alias("hashtags"))
-    enriched.write.partitionBy("created_date").parquet(path)
+    enriched.hint("rebalance", "created_date").write.partitionBy("created_date").parquet(path)
 
 
 def stored_posts(spark: SparkSession, path: str) -> DataFrame:
