@@ -162,7 +162,8 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     long = lambda *names: [T.StructField(n, T.LongType()) for n in names]
     texts = docs.select(F.col("doc_id").alias("id"), "text")
     runs = cut(texts.mapInArrow(_anchors, T.StructType([id_field, *long("anchor", "first", "last")])))
-    twice = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
+    # Written first: Spark splits a very common anchor in the join only if no aggregate feeds it directly.
+    twice = cut(runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor"))
     listed = runs.join(twice, "anchor").groupBy("id").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("runs"))
     around = cut(texts.join(listed, "id").select("id", "text", "runs").mapInArrow(
         _surroundings, T.StructType([id_field, T.StructField("around", T.BinaryType()), *long("anchor", "first"), T.StructField("body", T.BinaryType())])))
