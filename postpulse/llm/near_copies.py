@@ -23,7 +23,7 @@ from postpulse.operators.materialize import cut
 WORDS = 5
 BANDS, BAND_HASHES = 32, 4
 TOLERANCE = 1e-9
-BLOCK_ROWS = 500
+BLOCK_ROWS = 200
 WORD = re.compile(r"\w+")
 MEMO_WORDS = 500_000
 _numbers = np.random.default_rng(23)
@@ -102,12 +102,16 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary()), pa.array(bands, pa.list_(pa.int64()))], names=["id", "set", "bands"])
 
 
-def linked_pairs(sets: list[np.ndarray], sides: np.ndarray, band: int, similarity: float, tolerance: float = TOLERANCE) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of sets that share ``band`` as their first band and whose Jaccard similarity suffices.
+def linked_pairs(sets: list[np.ndarray], sides: np.ndarray | None, pools: np.ndarray, band: int, similarity: float,
+                 tolerance: float = TOLERANCE) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of sets that this group has to find and whose Jaccard similarity suffices.
+
+    With a ``band`` these are the pairs that share it as their first band and are not in one
+    pool (numbered from 0; -1 for none); with band -1, those in one pool.
 
     MinHash values are compared sixteen at a time; a pair is dropped once the posterior
     probability of reaching ``similarity`` falls below ``tolerance``.  The rest are
-    verified on the whole sets.  With two sides only pairs between them count.
+    verified on the whole sets.  With ``sides`` only pairs between two sides count.
     """
     signatures = np.stack([minhashes(s) for s in sets])
     keys, sizes = band_keys(signatures), np.array([len(s) for s in sets])
@@ -117,10 +121,11 @@ def linked_pairs(sets: list[np.ndarray], sides: np.ndarray, band: int, similarit
     left, right = [], []
     for i in range(len(sets)):
         j = np.arange(i + 1, len(sets))
-        if sides[0] != sides[-1]:
+        if sides is not None:
             j = j[sides[j] != sides[i]]
         j = j[np.minimum(sizes[j], sizes[i]) >= similarity * np.maximum(sizes[j], sizes[i])]
-        j = j[(keys[j, band] == keys[i, band]) & ~(keys[j, :band] == keys[i, :band]).any(axis=1)]
+        pooled = (pools[j] == pools[i]) & (pools[i] >= 0)
+        j = j[pooled] if band < 0 else j[~pooled & (keys[j, band] == keys[i, band]) & ~(keys[j, :band] == keys[i, :band]).any(axis=1)]
         matches = np.zeros(len(j), int)
         for n, least in needed.items():
             matches += (signatures[j, n - 16:n] == signatures[i, n - 16:n]).sum(axis=1)
@@ -138,15 +143,31 @@ def linked_pairs(sets: list[np.ndarray], sides: np.ndarray, band: int, similarit
 
 def _compare(similarity: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("side", kind="stable")
-        ids, copies = rows["id"].to_numpy(), rows["copies"].to_numpy()
-        i, j = linked_pairs([shingles(t) for t in rows["text"]], rows["side"].to_numpy(), int(rows["band"].iloc[0]), similarity)
+        rows = rows.drop_duplicates(["id", "text"])
+        ids, copies, sides = rows["id"].to_numpy(), rows["copies"].to_numpy(), rows["side"].to_numpy()
+        one_block = rows["low"].iloc[0] == rows["high"].iloc[0]
+        i, j = linked_pairs([shingles(t) for t in rows["text"]], None if one_block else sides, pd.factorize(rows["pool"])[0], int(rows["band"].iloc[0]), similarity)
         links = np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
         root, linked = local_components(len(ids), i, j), links > 0
         return pd.DataFrame({"id": ids[linked], "links": links[linked].astype(np.int64), "root": ids[root[linked]]})
     return compare
 
 
+def pools_of(members: DataFrame, large: DataFrame) -> DataFrame:
+    """Pools of texts that meet in large buckets again and again: (id, pool, n).
+
+    A big group of near copies fills a large bucket in most bands.  Its texts are then compared
+    once, in one pool, instead of once per band.  Buckets that share a text are pooled if the
+    pool has no more pairs than its buckets have together; the others are left as they are.
+    """
+    tied = cut(components(members.join(large, ["band", "key"]).select("id", "first")))
+    squared = F.col("n").cast("double") * F.col("n")
+    sizes = tied.groupBy("component_id").agg(F.count(F.lit(1)).alias("n"))
+    pairs = large.join(tied, F.col("first") == F.col("id")).groupBy("component_id").agg(F.sum(squared).alias("pairs"))
+    worth = sizes.join(pairs, "component_id").filter(squared <= F.col("pairs"))
+    return cut(tied.join(worth, "component_id").select("id", F.col("component_id").alias("pool"), "n"))
+
+
 def near_copies(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Group documents (doc_id, text) whose sets of five-word runs are alike.
 
@@ -156,8 +177,8 @@ def near_copies(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     nothing.  Texts with equal sets are joined once and counted each.
 
     Texts meet in buckets of equal MinHash bands, which miss a pair at the threshold once in
-    twenty million times.  Buckets with the same members are compared once, large ones
-    in pairs of blocks.  Tasks return counts and a spanning set of links, never all pairs.
+    twenty million times.  Buckets with the same members are compared once, and
+    so are large ones that overlap (see ``pools_of``); large groups are compared in pairs of blocks.  Tasks return counts and a spanning set of links, never all pairs.
     """
     ship_code(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType
@@ -166,11 +187,18 @@ def near_copies(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
                  .select("set", "one.id", "one.bands", "copies"))
     members = single.select("id", "copies", F.posexplode("bands").alias("band", "key"))
     hashed = F.xxhash64("id").cast("decimal(20,0)")
-    buckets = cut(members.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n"), F.sum(hashed).alias("_sum"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("_xor"))
-                  .filter("n > 1").groupBy("n", "_sum", "_xor").agg(F.min(F.struct("band", "key")).alias("b")).select("b.band", "b.key", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks")))
-    own = F.pmod(F.xxhash64("id", F.lit(2)), F.col("blocks")).cast("int")
-    placed = (members.join(buckets, ["band", "key"]).withColumn("_own", own).withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("id", "copies", "band", "key", F.least("_own", "_other").alias("low"), F.greatest("_own", "_other").alias("high"), F.col("_own").alias("side")))
+    buckets = cut(members.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n"), F.sum(hashed).alias("_sum"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("_xor"), F.min("id").alias("first"))
+                  .filter("n > 1").groupBy("n", "_sum", "_xor").agg(F.min(F.struct("band", "key", "first")).alias("b")).select("b.*", "n"))
+    pools = pools_of(members, buckets.filter(F.col("n") > BLOCK_ROWS))
+    in_pool = pools.select("id", "pool")
+    apart = (buckets.join(in_pool.withColumnRenamed("id", "first"), "first", "left")
+             .filter(F.col("pool").isNull() | (F.col("n") <= BLOCK_ROWS)).select("band", "key", "n"))
+    groups = (members.join(apart, ["band", "key"]).join(in_pool, "id", "left")
+              .unionByName(single.select("id", "copies").join(pools, "id").select("*", F.lit(-1).alias("band"), F.xxhash64("pool").alias("key"))))
+    blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
+    own = F.pmod(F.xxhash64("id", F.lit(2)), blocks).cast("int")
+    placed = (groups.withColumn("_own", own).withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+              .select("id", "copies", "pool", "band", "key", F.least("_own", "_other").alias("low"), F.greatest("_own", "_other").alias("high"), F.col("_own").alias("side")))
     linked = cut(placed.join(docs.select(F.col("doc_id").alias("id"), "text"), "id")
                  .groupBy("band", "key", "low", "high").applyInPandas(_compare(similarity), T.StructType([T.StructField("id", id_type), T.StructField("links", T.LongType()), T.StructField("root", id_type)])))
     tied = components(linked.select("id", "root"))

@@ -47,12 +47,14 @@ def test_state_remembers_earlier_files(spark, tmp_path):
     assert (row["keep_id"], row["size"]) == (7, 3)
 
 
-def test_near_copies_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [200, 3])
+def test_near_copies_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near_copies, "BLOCK_ROWS", block)
     rng = random.Random(5)
     texts = [None, "", "  !", "two words", "Two, words", prose(rng, 30_000)]
     for _ in range(6):
         base = prose(rng, 120).split()
-        for edits in (0, 0, 1, 2, 4):
+        for edits in (0, 0, 1, 2, 4, 1, 2, 3):
             copy = list(base)
             for at in rng.sample(range(len(base)), edits):
                 copy[at] = "changed"
@@ -68,6 +70,12 @@ def test_near_copies_equal_brute_force(spark):
     assert [got[i]["n_links"] for i in range(len(texts))] == [sum(i == a for a, _ in linked) for i in range(len(texts))]
 
 
+def test_a_repeated_row_is_one_copy(spark):
+    docs = documents(spark, ["one two three four five six", "something else"])
+    got = near_copies.near_copies(docs.union(docs)).collect()
+    assert sorted((r["doc_id"], r["class_id"], r["n_links"]) for r in got) == [(0, 0, 1), (0, 0, 1), (1, 1, 1), (1, 1, 1)]
+
+
 def test_pruning_follows_the_posterior():
     assert near_copies.least_matches(16, 0.8, 1e-9) < near_copies.least_matches(128, 0.8, 1e-9) < 103
     # With 0 of 1 matches the posterior is Beta(1, 2): its chance of 0.8 or more is 0.04.
