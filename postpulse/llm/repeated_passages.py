@@ -23,7 +23,8 @@ from postpulse.operators.materialize import cut
 LENGTH = 400
 ANCHOR = 64
 BUCKET_ROWS = 2_000
-HOT_ROWS = 5_000
+HOT_ROWS = 500
+STEP = 18
 
 
 @cache
@@ -121,13 +122,45 @@ def _repeats(table: pa.Table) -> pa.Table:
     return pa.table({"around": table.column("around").take(pa.array(body)), "begin": pa.array(begin, pa.int64()), "end": pa.array(end, pa.int64())})
 
 
-def _hashed_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each body's strings in steps of up to 18 neighbours, counted from the anchor.
+
+    All strings of a step share a core of at least 383 bytes, so equal strings have equal
+    cores.  ``part`` stands for all bytes of the step.
+    """
     for batch in batches:
-        for at in range(0, batch.num_rows, 100):
-            part = batch.slice(at, 100)
-            hashes, body, start = _windows(part.column(1).to_pylist())
-            yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(body)), pa.array(hashes.view(np.int64)), pa.array(start, pa.int64()), part.column(2).take(pa.array(body))],
-                                             names=["around", "hash", "start", "copies"])
+        rows = []
+        for around, body, copies in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            data = np.frombuffer(body, np.uint8)
+            hashes, last, begin = rolling_hashes(data, LENGTH).view(np.int64), len(data) - LENGTH, 0
+            anchor = last + int(np.argmin(rolling_hashes(data[last:], ANCHOR) >> np.uint64(32)))
+            while begin <= last:
+                edge = anchor - (anchor - begin) // STEP * STEP
+                end = min(edge, last)
+                core, part = body[edge:edge - STEP + 1 + LENGTH], body[begin:end + LENGTH]
+                rows.append((around, copies, begin, xxh3_128_digest(core, anchor - edge), xxh3_128_digest(part, anchor - begin), hashes[begin:end + 1]))
+                begin = end + 1
+        columns = zip(*rows, strict=True) if rows else [[]] * 6
+        kinds = (pa.binary(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["around", "copies", "begin", "core", "part", "hashes"])
+
+
+def _hot_repeats(bodies: DataFrame) -> DataFrame:
+    """The ranges that ``_repeats`` finds, for anchors with too many surroundings for one task.
+
+    Steps with equal bytes repeat as a whole.  Single strings are compared only between
+    steps that differ around a common core.  Strings of one step overlap, so what repeats in it
+    is one range.
+    """
+    steps = cut(bodies.mapInArrow(_steps, "around binary, copies long, begin long, core binary, part binary, hashes array<long>"))
+    parts = cut(steps.groupBy("core", "part").agg(F.sum("copies").alias("n"), F.first("hashes").alias("hashes")))
+    shared = cut(parts.groupBy("core").agg(F.count(F.lit(1)).alias("_parts")).filter("_parts > 1").select("core"))
+    strings = parts.join(shared, "core").select("part", F.posexplode("hashes").alias("at", "hash"))
+    again = cut(strings.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("hash"))
+    whole = parts.filter("n > 1").select("part", F.lit(0).alias("low"), (F.size("hashes") - 1).alias("high"))
+    ranges = cut(strings.join(again, "hash").select("part", F.col("at").alias("low"), F.col("at").alias("high")).union(whole)
+                 .groupBy("part").agg(F.min("low").alias("low"), F.max("high").alias("high")))
+    return steps.join(ranges, "part").select("around", (F.col("begin") + F.col("low")).alias("begin"), (F.col("begin") + F.col("high") + LENGTH).alias("end"))
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,12 +208,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     schema = T.StructType([T.StructField("around", T.BinaryType()), *long("begin", "end")])
     found = (single.filter(F.col("n") <= HOT_ROWS).select("around", "copies", "body", F.pmod(F.xxhash64("anchor"), F.lit(groups)).alias("group"))
              .groupBy("group").applyInArrow(_repeats, schema))
-    # Anchors with very many different surroundings: count their strings by hash, across tasks.
-    windows = single.filter(F.col("n") > HOT_ROWS).select("around", "body", "copies").mapInArrow(
-        _hashed_windows, T.StructType([T.StructField("around", T.BinaryType()), *long("hash", "start", "copies")]))
-    again = windows.groupBy("hash").agg(F.sum("copies").alias("n")).filter("n > 1").select("hash")
-    hot = windows.join(again, "hash").select("around", F.col("start").alias("begin"), (F.col("start") + LENGTH).alias("end"))
-    ranges = found.union(hot)
+    ranges = found.union(_hot_repeats(single.filter(F.col("n") > HOT_ROWS).select("around", "body", "copies")))
     return (around.select("id", "around", "first").join(ranges, "around")
             .groupBy("id").agg(F.collect_list(F.struct((F.col("first") + F.col("begin")).alias("begin"), (F.col("first") + F.col("end")).alias("end"))).alias("ranges")))
 
