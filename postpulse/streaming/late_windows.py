@@ -7,21 +7,22 @@ maximum over seq: earlier micro-batches give one number (kept in the
 ``progress`` table), and inside a batch it is computed per seq bucket and
 then across buckets, so no step sorts a whole batch in one task.
 
-Each batch writes its counted posts' partial counts to ``deltas``; an hour is
-final once the newest time minus ``delay`` passes its end, and the batch that
-makes it final writes its result to ``final``.  Every write goes to a folder
+Each batch writes its counted posts' partial counts to ``deltas``, by day; an
+hour is final once the newest time minus ``delay`` passes its end, and the batch
+that makes it final writes its result to ``final``.  Every write goes to folders
 named by the batch id below the job's own output folder; a replay of that
-batch after a failure replaces the folder, so it changes nothing.
+batch after a failure replaces them, so it changes nothing.  A batch reads one
+earlier progress record and the deltas of days with hours to close, however long
+the job has run.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 from pyspark.sql.window import Window
 
 from postpulse.functions.time import parse_created_at
@@ -32,6 +33,7 @@ from postpulse.operators.windows import origin_hour, spread_to_sliding
 from postpulse.sources import feed
 
 SEQ_BUCKET = 4096
+DELTA_SCHEMA = "window_start timestamp, window_end timestamp, item string, n bigint, day date, batch_id bigint"
 
 
 def prior_newest(posts: DataFrame, before: object = None, bucket: int = SEQ_BUCKET) -> DataFrame:
@@ -48,11 +50,20 @@ def prior_newest(posts: DataFrame, before: object = None, bucket: int = SEQ_BUCK
             .join(earlier, "_b").withColumn("prior_ts", prior).drop("_b", "_inside", "_earlier"))
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def read_deltas(spark: SparkSession, out: str) -> DataFrame:
+    """The partial counts of all batches so far; empty if no post was counted."""
+    return spark.read.schema(DELTA_SCHEMA).parquet(f"{out}/deltas")
+
+
+def closing_deltas(spark: SparkSession, out: str, newest_before: object, newest: object, delay: Column,
+                   span_hours: int) -> DataFrame:
+    """The partial counts that windows made final by moving the newest time can hold."""
+    until = F.lit(newest) - delay
+    needed = (F.col("window_start") < until) & (F.col("day") <= F.to_date(until))
+    if newest_before is not None:
+        since = F.lit(newest_before) - delay - F.make_dt_interval(hours=F.lit(span_hours))
+        needed = needed & (F.col("window_start") >= since) & (F.col("day") >= F.to_date(since))
+    return read_deltas(spark, out).filter(needed)
 
 
 def process_batch(batch: DataFrame, batch_id: int, out: str, delta_fn: Callable[[DataFrame], DataFrame],
@@ -62,15 +73,13 @@ def process_batch(batch: DataFrame, batch_id: int, out: str, delta_fn: Callable[
     ``progress`` keeps, per batch, the newest post time so far and the hour
     of the first counted post (the origin of sliding windows).  Only the
     deltas of hours that can fall in a newly final window of ``span_hours``
-    are read back to emit them.
+    are read back to emit them (see ``closing_deltas``).
     """
     spark = batch.sparkSession
     part = f"batch_id={batch_id}"
-    progress = _read_or_none(spark, f"{out}/progress")
     newest_before, origin_before = None, None
-    if progress is not None:
-        earlier = progress.filter(F.col("batch_id") < batch_id).agg(F.max("newest"), F.min("origin")).first()
-        newest_before, origin_before = earlier[0], earlier[1]
+    if batch_id > 0:  # batches are numbered without gaps, and each one leaves a record
+        newest_before, origin_before = spark.read.parquet(f"{out}/progress/batch_id={batch_id - 1}").select("newest", "origin").first()
     delay = F.make_dt_interval(secs=F.lit(int(delay_hours * 3600)))
     posts = (feed.feed_posts(batch).withColumn("created_ts", parse_created_at("created_at"))
              .filter(F.col("created_ts").isNotNull()))
@@ -80,8 +89,8 @@ def process_batch(batch: DataFrame, batch_id: int, out: str, delta_fn: Callable[
         (judged.filter(~F.col("counted")).select("seq", "id", "created_ts", "prior_ts")
          .write.mode("overwrite").parquet(f"{out}/late/{part}"))
         enriched = enrich_posts(judged.filter("counted"))
-        delta_fn(enriched).withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
-            .write.mode("overwrite").parquet(f"{out}/deltas/{part}")
+        (delta_fn(enriched).withColumn("day", F.to_date("window_start")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.partitionBy("day", "batch_id").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(f"{out}/deltas"))
         stats = judged.agg(F.max("created_ts"),
                            F.min(F.when(F.col("counted"), F.date_trunc("hour", "created_ts")))).first()
     finally:
@@ -93,12 +102,9 @@ def process_batch(batch: DataFrame, batch_id: int, out: str, delta_fn: Callable[
     if newest is None or origin is None:
         return
     closing = F.col("window_end") <= F.lit(newest) - delay
-    needed = F.col("window_start") < F.lit(newest) - delay
     if newest_before is not None:
         closing = closing & (F.col("window_end") > F.lit(newest_before) - delay)
-        needed = needed & (F.col("window_start") >= F.lit(newest_before) - delay
-                           - F.make_dt_interval(hours=F.lit(span_hours)))
-    deltas = spark.read.parquet(f"{out}/deltas").filter(needed)
+    deltas = closing_deltas(spark, out, newest_before, newest, delay, span_hours)
     final_fn(deltas, origin=origin).filter(closing).write.mode("overwrite").parquet(f"{out}/final/{part}")
 
 
