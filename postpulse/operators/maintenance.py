@@ -9,9 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from postpulse.operators.enrich import dedup_by_id
 
+SEQ_BUCKET = 4096
+SEQ_RANGES = "bucket bigint, first_seq bigint, last_seq bigint"
+
 
 def purge_deleted(archive: DataFrame, notices: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the archive by delete notices: (kept rows, purged ids with notice seq).
@@ -48,20 +52,25 @@ def upsert_posts(table: DataFrame, feed: DataFrame) -> DataFrame:
     return table.unionByName(fresh)
 
 
-def fold_counts(counts: DataFrame, applied: DataFrame, delta_source: DataFrame,
-                count_fn) -> tuple[DataFrame, DataFrame]:
-    """Fold counts of not-yet-applied lines into stored counts.
+def seq_ranges(lines: DataFrame) -> DataFrame:
+    """Runs of consecutive seqs, cut at every 4,096th: (bucket, first_seq, last_seq)."""
+    seqs = lines.select("seq", F.floor(F.col("seq") / SEQ_BUCKET).alias("bucket")).distinct()
+    run = F.col("seq") - F.row_number().over(Window.partitionBy("bucket").orderBy("seq"))
+    return (seqs.withColumn("_run", run).groupBy("bucket", "_run")
+            .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")).drop("_run"))
+
+
+def fold_counts(applied: DataFrame, delta_source: DataFrame, count_fn) -> tuple[DataFrame, DataFrame]:
+    """What folding lines into stored counts adds: (partial counts, applied seq ranges).
 
-    ``counts`` holds (window_start, item, n); ``applied`` the seqs already
-    counted.  ``count_fn`` turns the fresh lines into (window_start, item, n).
-    Returns the new counts and the new applied set; applying the same lines a
-    second time changes neither.
+    ``applied`` holds the ranges of seqs already counted (see ``seq_ranges``).  ``count_fn``
+    turns the fresh lines into (window_start, item, n).  Both results are to be appended to
+    what is stored, which is never rewritten; sums of the partial counts are the counts.
+    Once appended, the same lines add nothing.
     """
-    fresh = delta_source.join(applied, "seq", "left_anti")
-    delta = count_fn(fresh)
-    merged = (counts.unionByName(delta).groupBy("window_start", "item")
-              .agg(F.sum("n").cast("bigint").alias("n")))
-    return merged, applied.unionByName(fresh.select("seq")).distinct()
+    known = F.floor(delta_source["seq"] / SEQ_BUCKET) == applied["bucket"]
+    fresh = delta_source.join(applied, known & delta_source["seq"].between(applied["first_seq"], applied["last_seq"]), "left_anti")
+    return count_fn(fresh), seq_ranges(fresh)
 
 
 def majority_labels(labels: DataFrame) -> DataFrame:

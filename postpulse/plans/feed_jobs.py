@@ -182,20 +182,26 @@ def _hashtag_hour_counts(posts: DataFrame) -> DataFrame:
     return trends.hashtag_counts(timed).select("window_start", "item", "n")
 
 
+def _append_counts(counts: DataFrame, path: str, fold: int) -> None:
+    """Write one fold's partial counts by day; repeating the fold replaces them."""
+    (counts.withColumn("day", F.to_date("window_start")).hint("rebalance", "day")
+     .write.partitionBy("day").mode("overwrite").parquet(f"{path}/fold={fold}"))
+
+
 def merge_hourly_counts(spark: SparkSession, base: str) -> DataFrame:
     """Fold the feed's post lines into stored hourly hashtag counts of the archive.
 
-    The new counts and the set of applied seqs are written, so folding the same lines
-    in again adds nothing.
+    Only the feed's own counts and the ranges of its seqs are added to what is stored, so
+    the cost follows the new lines, and folding the same lines in again adds nothing.
     """
     counts_path, applied_path = fresh_path(spark, "hourly-tag-counts"), fresh_path(spark, "applied-seqs")
-    _hashtag_hour_counts(archive(spark, base)).write.parquet(counts_path)
-    spark.createDataFrame([], "seq bigint").write.parquet(applied_path)
-    posts = feed.feed_posts(feed_lines(spark, base))
-    counts, applied = maintenance.fold_counts(spark.read.parquet(counts_path), spark.read.parquet(applied_path),
-                                              posts, _hashtag_hour_counts)
-    applied.write.parquet(fresh_path(spark, "applied-seqs"))
-    return cut(counts)
+    _append_counts(_hashtag_hour_counts(archive(spark, base)), counts_path, 0)
+    applied = spark.createDataFrame([], maintenance.SEQ_RANGES)
+    delta, ranges = maintenance.fold_counts(applied, feed.feed_posts(feed_lines(spark, base)), _hashtag_hour_counts)
+    _append_counts(delta, counts_path, 1)
+    ranges.write.parquet(f"{applied_path}/fold=1")
+    stored = spark.read.schema("window_start timestamp, item string, n bigint, fold int, day date").parquet(counts_path)
+    return stored.groupBy("window_start", "item").agg(F.sum("n").cast("bigint").alias("n"))
 
 
 MERGE_HOURLY_COUNTS_SQL = f"""WITH {_POST_LINES},

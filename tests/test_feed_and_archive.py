@@ -107,15 +107,25 @@ def test_upsert_is_idempotent(spark):
 
 def test_fold_counts_twice_adds_nothing(spark):
     counts = spark.createDataFrame([(T0, "a", 2)], "window_start timestamp, item string, n bigint")
-    applied = spark.createDataFrame([], "seq bigint")
+    applied = spark.createDataFrame([], maintenance.SEQ_RANGES)
     lines = spark.createDataFrame([(1, "a"), (2, "b")], "seq bigint, item string")
 
     def count_fn(df):
         return df.groupBy(F.lit(T0).alias("window_start"), "item").agg(F.count(F.lit(1)).alias("n"))
 
-    c1, a1 = maintenance.fold_counts(counts, applied, lines, count_fn)
-    c2, _ = maintenance.fold_counts(c1, a1, lines, count_fn)
-    assert sorted(map(tuple, c2.collect())) == sorted(map(tuple, c1.collect())) == [(T0, "a", 3), (T0, "b", 1)]
+    delta, ranges = maintenance.fold_counts(applied, lines, count_fn)
+    summed = counts.union(delta).groupBy("window_start", "item").agg(F.sum("n"))
+    assert sorted(map(tuple, summed.collect())) == [(T0, "a", 3), (T0, "b", 1)]
+    again, none = maintenance.fold_counts(ranges, lines, count_fn)
+    assert again.isEmpty() and none.isEmpty()
+    more = lines.union(spark.createDataFrame([(3, "b")], lines.schema))
+    assert [tuple(r) for r in maintenance.fold_counts(ranges, more, count_fn)[0].collect()] == [(T0, "b", 1)]
+
+
+def test_seq_ranges_are_runs_within_buckets(spark):
+    seqs = [0, 1, 1, 2, 5, 4094, 4095, 4096, 4097, 9000]
+    got = maintenance.seq_ranges(spark.createDataFrame([(s,) for s in seqs], "seq bigint")).collect()
+    assert sorted(map(tuple, got)) == [(0, 0, 2), (0, 5, 5), (0, 4094, 4095), (1, 4096, 4097), (2, 9000, 9000)]
 
 
 def test_majority_labels(spark):
