@@ -21,7 +21,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = (*PATTERNS, "term")
-BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 SPANS = "array<struct<start:bigint,kind:int,end:bigint,found:string>>"
 NEAR_CHARS = 60
 MIN_CONTEXTS = 3

@@ -67,10 +67,11 @@ def test_mixing_flattens_the_largest_source(spark):
 
 def test_patterns_of_personal_data(spark):
     # Invented addresses and numbers.
-    texts = [None, "a@b.c_d@e.f x@y", "1.2.3.4.5.6.7.8 300.1.1.1", "😀 +1 (555) 010-9999", "4111 1111 1111 1111, 4111-1111-1111-1112", "1" * 20_000 + " " + "a" * 50_000]
+    texts = [None, "a@b.c_d@e.f x@y", "1.2.3.4.5.6.7.8 300.1.1.1", "😀 +1 (555) 010-9999", "4111 1111 1111 1111, 4111-1111-1111-1112", "1" * 20_000 + " " + "a" * 50_000,
+             "10.0.0.1 0.0.0.0 010.001.000.255 0.0.0.256"]
     got = personal_data.find_personal_data(documents(spark, [(t, None, None) for t in texts]))
     listed = [r[0] for r in got.orderBy("doc_id").select(personal_data.listed(got["spans"])).collect()]
-    assert listed == ["", "email:0:5,email:5:11", "ip:0:7,ip:8:15", "phone:2:19", "card:0:19", ""]
+    assert listed == ["", "email:0:5,email:5:11", "ip:0:7,ip:8:15", "phone:2:19", "card:0:19", "", "ip:0:8,ip:9:16,ip:17:32"]
 
 
 def test_terms_that_reveal_an_address_are_removed(spark):
