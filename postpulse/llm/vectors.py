@@ -80,10 +80,11 @@ def _squared(x: str, y: str) -> Column:
 def _nodes(rows: DataFrame) -> DataFrame:
     """Size, centre and covering radius of each node, and up to 32 of its vectors by hash."""
     part = F.pmod(F.xxhash64("id", F.lit(3)), F.lit(CHILDREN))
-    sample = (rows.groupBy("node", part.alias("part")).agg(F.min(F.struct(F.xxhash64("id"), "vector"))["vector"].alias("one"), F.count(F.lit(1)).alias("n"))
-              .groupBy("node").agg(F.sum("n").alias("size"), F.collect_list("one").alias("sample")))
-    near = rows.join(sample.select("node", F.col("sample")[0].alias("center")), "node").groupBy("node").agg(F.sqrt(F.max(_squared("vector", "center"))).alias("radius"))
-    return cut(sample.join(near, "node").withColumn("center", F.col("sample")[0]))
+    sample = cut(rows.groupBy("node", part.alias("part")).agg(F.min(F.struct(F.xxhash64("id"), "vector"))["vector"].alias("one"), F.count(F.lit(1)).alias("n"))
+                 .groupBy("node").agg(F.sum("n").alias("size"), F.collect_list("one").alias("sample"))
+                 .withColumn("center", F.col("sample")[0]))  # stored, as another evaluation may list the vectors in another order
+    near = rows.join(sample.select("node", "center"), "node").groupBy("node").agg(F.sqrt(F.max(_squared("vector", "center"))).alias("radius"))
+    return cut(sample.join(near, "node"))
 
 
 def _deal(rows: DataFrame, nodes: DataFrame, by_center: bool, reach: float) -> DataFrame:

@@ -105,6 +105,17 @@ def test_close_vectors_equal_brute_force(spark, monkeypatch, block):
         assert (got[i]["n_links"], got[i]["component_id"]) == (len(near.get(i, [])), min(seen)), i
 
 
+def test_radius_covers_a_node_around_its_stored_centre(spark, monkeypatch):
+    # Spark promises no order for collected lists: here each evaluation gives another one.
+    mix, collect = F.udf(lambda v: random.SystemRandom().sample(v, len(v)), "array<array<double>>").asNondeterministic(), F.collect_list
+    monkeypatch.setattr(F, "collect_list", lambda c: mix(collect(c)))
+    points = np.random.default_rng(3).normal(size=(400, 4))
+    rows = spark.createDataFrame([(i, p.tolist(), str(i % 8)) for i, p in enumerate(points)], "id long, vector array<double>, node string")
+    for node in vectors._nodes(rows).collect():
+        away = np.linalg.norm(points[int(node["node"])::8] - np.array(node["center"]), axis=1)
+        assert node["size"] == 50 and math.isclose(node["radius"], away.max())
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(0, 40)] + [(100, i) for i in range(101, 150)] + [(7, 7), (None, 3)]
     got = {r["id"]: r["component_id"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
