@@ -6,6 +6,7 @@ import os
 import zlib
 from array import array
 from collections import Counter
+from pathlib import Path
 
 from tokenizers import Tokenizer
 
@@ -90,5 +91,25 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
                              ("a/b/z.py", "LicenseRef-all-rights-reserved", "stated"), ("q/w.py", None, "none"), (None, None, "none"), ("top", None, "none")])
 
 
+def test_whole_licences_and_file_headers_are_told_apart(spark):
+    # Real licence texts under invented copyright lines.
+    texts = {p.stem: "Copyright (c) 2020 Some Body. All rights reserved.\n\n" + p.read_text() for p in (Path(licenses.__file__).parent / "license_texts").glob("*.txt")}
+    header = """/* x.c
+ * Copyright (C) 2020 Some Body
+ *
+ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version %s of the License, or
+ * (at your option) any later version.
+ */
+int main() { return 0; }
+"""
+    files = [*texts.items(), ("GPL-2.0/x.c", header % 2), ("GPL-3.0/x.c", header % 3), ("GPL-3.0/joined.c", (header % 3).replace(" *\n", "")),
+             ("BSD-2-Clause/README", "About\n\n" + "some words " * 300 + "\n\n" + texts["BSD-2-Clause"] + "\n\nmore " * 50)]
+    files += [(f"w{i}", f"other words {i}") for i in range(200)]
+    got = {r["path"]: r["license"] for r in licenses.scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert {p: got[p] for p, _ in files} == {p: None if p[0] == "w" else p.split("/")[0] for p, _ in files} and len(texts) == 10
+
+
 def test_tokenizer_folder_comes_from_the_environment():
     assert tokens.tokenizer_path("x.json") == os.path.join(os.environ["TOKENIZER_DIR"], "x.json")
