@@ -29,7 +29,7 @@ def parse_created_at(c: Column | str, ignore_offset: bool = False) -> Column:
     """
     c = _col(c)
     if ignore_offset:
-        body = F.concat(F.substring(c, 5, 15), F.substring(c, 26, 5))
+        body = F.concat(F.substring(c, 5, 16), F.substring(c, F.lit(27), F.length(c)))
         parsed = F.try_to_timestamp(body, F.lit(CREATED_AT_LAYOUT_NO_OFFSET))
     else:
         parsed = F.try_to_timestamp(F.substring(c, F.lit(5), F.length(c)), F.lit(CREATED_AT_LAYOUT))

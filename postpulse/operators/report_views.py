@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from postpulse.functions.text import ascii_label, item_label
+from postpulse.functions.text import ascii_label, item_label, tokenize
 from postpulse.functions.time import (inclusive_end, window_csv_date, window_csv_time,
                                       window_heading)
 from postpulse.operators import trends, windows
@@ -38,28 +38,53 @@ LEAF_SIZE = 100
 RANKED_COLS = ("report", "window_start", "window_end", "rank", "item", "n", "participants")
 
 
-def four_reports(posts: DataFrame, k: int = 10) -> DataFrame:
-    """The four ranked reports stacked and tagged by ``report``.
+def _tagged(df: DataFrame, report: str) -> DataFrame:
+    if "participants" not in df.columns:
+        df = df.withColumn("participants", F.lit(None).cast("bigint"))
+    return df.withColumn("report", F.lit(report)).select(*RANKED_COLS)
+
+
+def hourly_reports(posts: DataFrame, k: int = 10) -> DataFrame:
+    """The hashtag, keyword and watchlist reports, stacked and tagged by ``report``.
 
-    ``participants`` is set for the user report and null for the others.
     The posts are tokenized once: the per-hour vocabulary is materialised in
     the shared checkpoint folder and both the keyword and the watchlist
     report are read off it.
     """
-    def tag(df: DataFrame, name: str) -> DataFrame:
-        if "participants" not in df.columns:
-            df = df.withColumn("participants", F.lit(None).cast("bigint"))
-        return df.withColumn("report", F.lit(name)).select(*RANKED_COLS)
-
     def ranked(counts: DataFrame) -> DataFrame:
         return rank_within_window(counts, k).select("window_start", "window_end", "rank", "item", "n")
 
     vocab = cut(trends.vocabulary_counts(posts))
     hours = windows.posts_per_hour(posts).select("window_start", "window_end")
-    return (tag(trends.top_hashtags(posts, k), "hashtags")
-            .unionByName(tag(ranked(trends.keywords_from_vocabulary(vocab)), "keywords"))
-            .unionByName(tag(ranked(trends.watchlist_from_vocabulary(vocab, hours)), "watchlist"))
-            .unionByName(tag(trends.top_users(posts, k), "users")))
+    return (_tagged(trends.top_hashtags(posts, k), "hashtags")
+            .unionByName(_tagged(ranked(trends.keywords_from_vocabulary(vocab)), "keywords"))
+            .unionByName(_tagged(ranked(trends.watchlist_from_vocabulary(vocab, hours)), "watchlist")))
+
+
+def four_reports(posts: DataFrame, k: int = 10) -> DataFrame:
+    """The four ranked reports stacked and tagged by ``report``.
+
+    ``participants`` is set for the user report and null for the others.
+    """
+    return hourly_reports(posts, k).unionByName(_tagged(trends.top_users(posts, k), "users"))
+
+
+def four_reports_unfiltered(posts: DataFrame, k: int = 10) -> DataFrame:
+    """The four reports without the word and order rules that the others apply, with display labels.
+
+    Hashtags holding white space count piece by piece.  Stop words stay, with a count of 1 per
+    hour, and so does the empty form.  Authors with the fewest posts come first.  ``label``
+    is the item as the CSV shows it: ``#`` before a hashtag, and a placeholder for keywords
+    beyond ASCII; it is set after ranking.
+    """
+    pieces = posts.withColumn("hashtags", F.flatten(F.transform("hashtags", tokenize)))
+    ranked = (_tagged(trends.top_hashtags(pieces, k), "hashtags")
+              .unionByName(_tagged(trends.top_keywords(posts, k, unfiltered=True), "keywords"))
+              .unionByName(_tagged(trends.watchlist_report(posts, k=k), "watchlist"))
+              .unionByName(_tagged(trends.top_users(posts, k, ascending=True), "users")))
+    label = (F.when(F.col("report") == "hashtags", F.concat(F.lit("#"), F.col("item")))
+             .when(F.col("report") == "keywords", ascii_label("item", "emoji[:)]")).otherwise(F.col("item")))
+    return ranked.withColumn("label", label)
 
 
 def report_windows(posts: DataFrame, ranked: DataFrame | None = None) -> DataFrame:

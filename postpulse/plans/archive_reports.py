@@ -22,9 +22,9 @@ def archive(spark: SparkSession, base: str) -> DataFrame:
     return read_table(use_utc(spark), base, "tweets")
 
 
-def timed(spark: SparkSession, base: str) -> DataFrame:
+def timed(spark: SparkSession, base: str, ignore_offset: bool = False) -> DataFrame:
     """Enriched archive rows with a readable time."""
-    return enrich.timed_posts(archive(spark, base))
+    return enrich.timed_posts(archive(spark, base), ignore_offset)
 
 
 # --- counts -------------------------------------------------------------------

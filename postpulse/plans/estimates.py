@@ -14,6 +14,11 @@ def approx_participants_12h(spark: SparkSession, base: str) -> DataFrame:
     return sketches.approx_participants(timed(spark, base), 12)
 
 
+def author_turnover_12h(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated authors gained and lost between each 12-hour window and the 12 hours before it."""
+    return sketches.author_turnover(timed(spark, base), 12)
+
+
 def approx_distinct_hashtags_hourly(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct hashtags per hour."""
     return sketches.approx_distinct_tags(timed(spark, base))

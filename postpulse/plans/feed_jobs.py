@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.time import floor_hour, parse_created_at
-from postpulse.operators import maintenance, sessions, trends
+from postpulse.operators import maintenance, sessions, sketches, trends
 from postpulse.operators.enrich import enrich_posts
 from postpulse.operators.materialize import cut
 from postpulse.plans.archive_reports import archive
@@ -75,13 +75,16 @@ SELECT date_trunc('hour', received_at AT TIME ZONE 'UTC') AS hour_start, kind,
 FROM kinds GROUP BY 1, 2"""
 
 
+def post_lags(lines: DataFrame) -> DataFrame:
+    """Time of posting and whole seconds until arrival of every post line: (created_ts, lag)."""
+    lag = F.floor((F.unix_micros("received_at") - F.unix_micros("created_ts")) / F.lit(1_000_000))
+    return (feed.feed_posts(lines).withColumn("created_ts", parse_created_at("created_at"))
+            .filter(F.col("created_ts").isNotNull()).select("created_ts", lag.cast("bigint").alias("lag")))
+
+
 def feed_arrival_lag(spark: SparkSession, base: str) -> DataFrame:
     """How late feed posts land, per hour of creation."""
-    posts = feed.feed_posts(feed_lines(spark, base))
-    timed = (posts.withColumn("created_ts", parse_created_at("created_at"))
-             .filter(F.col("created_ts").isNotNull()))
-    lag = F.floor((F.unix_micros("received_at") - F.unix_micros("created_ts")) / F.lit(1_000_000))
-    return (timed.withColumn("lag", lag.cast("bigint"))
+    return (post_lags(feed_lines(spark, base))
             .groupBy(floor_hour("created_ts").alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("posts"), F.count_if(F.col("lag") > 3600).alias("late"),
                  F.max("lag").alias("max_lag")))
@@ -96,6 +99,11 @@ SELECT date_trunc('hour', created_ts) AS hour_start, CAST(count(*) AS BIGINT) AS
 FROM l GROUP BY 1"""
 
 
+def arrival_lag_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Quantiles of the arrival lag per hour, per day and overall, from stored hourly summaries."""
+    return sketches.lag_quantiles(cut(sketches.lag_summaries(post_lags(feed_lines(spark, base)))))
+
+
 def collector_downtime(spark: SparkSession, base: str) -> DataFrame:
     """Gaps between consecutive collector sessions of each host."""
     return sessions.downtime(collector_sessions(spark, base))
@@ -110,6 +118,33 @@ SELECT host, session_id, gap_start, gap_end,
 FROM s WHERE gap_start IS NOT NULL AND gap_end IS NOT NULL"""
 
 
+def collection_coverage_hourly(spark: SparkSession, base: str) -> DataFrame:
+    """How much of each hour every collector host ran, and what it landed."""
+    return sessions.coverage_per_hour(feed.classify_lines(feed_lines(spark, base)), collector_sessions(spark, base))
+
+
+COLLECTION_COVERAGE_HOURLY_SQL = f"""WITH {_KINDS},
+newest AS (SELECT max(received_at) AT TIME ZONE 'UTC' AS t FROM feed_lines),
+s AS (SELECT host, first_seq, last_seq, started_at AT TIME ZONE 'UTC' AS a,
+             least(coalesce(ended_at AT TIME ZONE 'UTC', t), t) AS b FROM collector_sessions, newest),
+hours AS (SELECT host, unnest(generate_series(date_trunc('hour', min(a)), (SELECT date_trunc('hour', t) FROM newest),
+                                              INTERVAL 1 HOUR)) AS hour_start FROM s GROUP BY host),
+parts AS (SELECT h.host, hour_start, greatest(a, hour_start) AS x, least(b, hour_start + INTERVAL 1 HOUR) AS y
+          FROM hours h JOIN s ON s.host = h.host AND a < hour_start + INTERVAL 1 HOUR AND b > hour_start),
+reached AS (SELECT *, max(y) OVER (PARTITION BY host, hour_start ORDER BY x, y
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS z FROM parts),
+run AS (SELECT host, hour_start, sum(greatest(epoch_us(y) - epoch_us(greatest(x, coalesce(z, x))), 0)) / 1000000 AS secs
+        FROM reached GROUP BY host, hour_start),
+landed AS (SELECT host, date_trunc('hour', received_at AT TIME ZONE 'UTC') AS hour_start, count(DISTINCT seq) AS lines,
+                  count(DISTINCT seq) FILTER (WHERE kind = 'post') AS posts,
+                  count(DISTINCT seq) FILTER (WHERE CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT'
+                                              AND json_exists(line, '$.limit') ELSE false END) AS limits
+           FROM kinds JOIN s ON seq BETWEEN first_seq AND last_seq GROUP BY 1, 2)
+SELECT host, hour_start, CAST(coalesce(secs, 0) AS DOUBLE) AS running_seconds, CAST(coalesce(lines, 0) AS BIGINT) AS lines,
+       CAST(coalesce(posts, 0) AS BIGINT) AS posts, CAST(coalesce(limits, 0) AS BIGINT) AS limit_notices
+FROM hours LEFT JOIN run USING (host, hour_start) LEFT JOIN landed USING (host, hour_start)"""
+
+
 def limit_notices_by_session(spark: SparkSession, base: str) -> DataFrame:
     """Rate-limit notices per collector session and the largest count they report."""
     notices = feed.limit_notices(feed_lines(spark, base))

@@ -8,14 +8,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.operators import corrections
 from postpulse.operators import report_views as rv
 from postpulse.operators import stored_posts as sp
+from postpulse.operators.enrich import timed_posts
 from postpulse.operators.materialize import cut
 from postpulse.operators.rank import rank_within_window
 from postpulse.plans import archive_reports as ar
-from postpulse.plans.sql_fragments import POSTS
+from postpulse.plans.feed_jobs import _KINDS
+from postpulse.plans.sql_fragments import CREATED_TS, HASHTAGS, POSTS, TOKEN
 from postpulse.session import fresh_path
-from postpulse.sources import report_files
+from postpulse.sources import feed, report_files
+from postpulse.tables import read_table
 
 
 def ranked_reports(spark: SparkSession, base: str) -> DataFrame:
@@ -232,6 +236,69 @@ def trend_reports_batch(spark: SparkSession, base: str) -> DataFrame:
 TREND_REPORTS_BATCH_SQL = FOUR_REPORTS_SQL
 
 
+def trend_reports_as_coded(spark: SparkSession, base: str) -> DataFrame:
+    """The four reports by wall-clock time and without filters, written as CSV and text.
+
+    For comparing with old results that were made so: offsets are ignored, stop words and
+    empty forms count, and the least active authors come first.
+    """
+    posts, out = ar.timed(spark, base, ignore_offset=True), fresh_path(spark, "unfiltered-reports")
+    ranked = cut(rv.four_reports_unfiltered(posts))
+    report_files.write_csv_reports(rv.csv_records(ranked, ascii_only=True), f"{out}/csv")
+    report_files.write_text_reports(rv.text_lines(ranked, rv.report_windows(posts, ranked), ascii_only=True), f"{out}/text")
+    return ranked.select("report", "window_start", "window_end", "rank", "item", "n", "participants", "label")
+
+
+def _as_coded_sql() -> str:
+    """The four statements over posts timed by their wall clock, with hashtags cut at white space."""
+    clock = ("CASE WHEN regexp_matches(created_at, '^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) ') THEN "
+             "try_strptime(substr(created_at, 5, 16) || substr(created_at, 27), '%b %d %H:%M:%S %Y') END")
+    pieces = f"flatten(list_transform({HASHTAGS}, lambda t: regexp_extract_all(t, '{TOKEN}')))"
+    reports = (FOUR_REPORTS_SQL.replace(ar.TOP_KEYWORDS_HOURLY_SQL, ar.TOP_KEYWORDS_HOURLY_AS_CODED_SQL)
+               .replace(ar.TOP_USERS_12H_SQL, ar.LEAST_ACTIVE_USERS_12H_SQL)
+               .replace(CREATED_TS, clock).replace(HASHTAGS, pieces))
+    return f"""SELECT *, CASE WHEN report = 'hashtags' THEN '#' || item
+                   WHEN report = 'keywords' AND regexp_matches(item, '[^\x00-\x7F]') THEN 'emoji[:)]'
+                   ELSE item END AS label FROM ({reports})"""
+
+
+TREND_REPORTS_AS_CODED_SQL = _as_coded_sql()
+
+
+def report_corrections_after_feed(spark: SparkSession, base: str) -> DataFrame:
+    """What changes in the published reports once the feed's posts join the archive.
+
+    The batch job publishes the reports and stores the enriched posts by date.  Of these, only
+    the dates around the feed's posts are read again.
+    """
+    out = fresh_path(spark, "published-reports")
+    published = run_trend_reports(spark, ar.archive(spark, base), out)
+    lines = read_table(spark, base, "feed_lines")
+    added = cut(timed_posts(feed.feed_posts(lines)))
+    return corrections.report_corrections(published, sp.stored_posts(spark, f"{out}/posts"), added)
+
+
+_FEED_FIELDS = ('{"created_at": "VARCHAR", "text": "VARCHAR", "extended_tweet": {"full_text": "VARCHAR"}, '
+                '"entities": {"hashtags": [{"text": "VARCHAR"}]}, "user": {"screen_name": "VARCHAR"}, '
+                '"retweeted_status": {"truncated": "BOOLEAN", "text": "VARCHAR", "extended_tweet": {"full_text": "VARCHAR"}}, '
+                '"quoted_status": {"truncated": "BOOLEAN", "text": "VARCHAR", "extended_tweet": {"full_text": "VARCHAR"}}}')
+_LONG_TEXT = "struct_pack(full_text := {0}.extended_tweet.full_text)"
+_NESTED = ("CASE WHEN {0} IS NOT NULL THEN struct_pack(truncated := {0}.truncated, text := {0}.text, extended_tweet := " + _LONG_TEXT + ") END AS {0}")
+
+REPORT_CORRECTIONS_AFTER_FEED_SQL = f"""WITH {_KINDS},
+old AS ({FOUR_REPORTS_SQL}),
+both_tables AS (
+  SELECT created_at, text, struct_pack(full_text := extended_tweet.full_text) AS extended_tweet,
+         struct_pack(hashtags := list_transform(entities.hashtags, lambda h: struct_pack(text := h.text))) AS entities,
+         struct_pack(screen_name := "user".screen_name) AS "user", {_NESTED.format('retweeted_status')}, {_NESTED.format('quoted_status')}
+  FROM tweets
+  UNION ALL BY NAME SELECT j.* FROM (SELECT json_transform(line, '{_FEED_FIELDS}') AS j FROM kinds WHERE kind = 'post')),
+new AS ({FOUR_REPORTS_SQL.replace('FROM tweets', 'FROM (SELECT 0 AS id, * FROM both_tables)')})
+SELECT report, window_start, item, old.rank AS old_rank, old.n AS old_n, new.rank AS new_rank, new.n AS new_n
+FROM old FULL JOIN new USING (report, window_start, item)
+WHERE old.rank IS DISTINCT FROM new.rank OR old.n IS DISTINCT FROM new.n"""
+
+
 def chart_trees(ranked: DataFrame) -> DataFrame:
     """Chart trees, one row per report and date, with totals and sibling positions.
 

@@ -5,12 +5,13 @@ object with an integer ``id`` and a string ``text``; a *limit* or *delete*
 notice when it is an object with that key; anything else (cut-off records,
 empty lines, ``{}``, ``null``, markup) is *other*.  The kind is judged by strict JSON;
 fields are read with the declared ``FEED_MESSAGE`` schema, never by inference, and a post
-with one field of another type keeps its other fields.
+with one field of another type keeps its other fields.  Where an object repeats a key, its
+last value counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +39,11 @@ def _is(value: Column, kind: str) -> Column:
     return F.coalesce(F.schema_of_variant(value).startswith(kind), F.lit(False))
 
 
+def has_key(line: Column | str, key: str) -> Column:
+    """True if the line is one JSON object with this key."""
+    return _part(F.col(line) if isinstance(line, str) else line, f".{key}").isNotNull()
+
+
 def line_kind(line: Column) -> Column:
     """``post``, ``limit``, ``delete`` or ``other``."""
     return (F.when(_is(_part(line, ".id"), "BIGINT") & _is(_part(line, ".text"), "STRING"), F.lit("post"))
@@ -56,8 +62,14 @@ def quarantine_reason(line: Column) -> Column:
             .otherwise(F.lit("missing_id_or_text")))
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let strict parsing take the last value of a repeated key, as the declared schema does."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``msg`` (the parsed message) and ``kind`` to each landed line."""
+    allow_repeated_keys(lines.sparkSession)
     parsed = lines.withColumn("msg", parse_message("line"))
     return parsed.withColumn("kind", line_kind(F.col("line")))
 
