@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.operators.materialize import cut
@@ -13,11 +13,6 @@ PROBES = 16
 HASH_BUCKETS = 4096
 
 
-def word_count(text: str = "text") -> Column:
-    """White-space separated words; null has none."""
-    return F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(r"\S++")).cast("long")
-
-
 def _entropies(shares: DataFrame, exponents: list[float]) -> dict[float, float]:
     """Entropy of the weights p^a / sum(p^a) for each exponent a."""
     power = F.pow(F.col("share"), F.col("a"))
@@ -49,10 +44,10 @@ def find_exponent(shares: DataFrame, target_entropy: float, max_repeats: float)
 def source_plan(units: DataFrame, entropy_share: float, max_repeats: float) -> DataFrame:
     """Weight and number of passes of each source: (source, held, weight, repeats, budget).
 
-    The budget is the smallest number of tokens at which the weights use every document at
+    The budget is the smallest number of bytes at which the weights use every document at
     least once, so flattening repeats small sources and drops nothing.
     """
-    held = cut(units.groupBy("source").agg(F.sum("tokens").alias("held")))
+    held = cut(units.groupBy("source").agg(F.sum("n_bytes").alias("held")))
     total, sources = held.agg(F.sum("held"), F.count_if(F.col("held") > 0)).first()
     shares = held.filter(F.col("held") > 0).withColumn("share", F.col("held") / F.lit(float(total or 1)))
     a = find_exponent(shares, entropy_share * math.log(max(sources, 1)), max_repeats)
@@ -65,37 +60,37 @@ def source_plan(units: DataFrame, entropy_share: float, max_repeats: float) -> D
 
 
 def mix_sources(docs: DataFrame, entropy_share: float = 0.95, max_repeats: float = 4.0,
-                block_tokens: int = 1_000_000, seed: int = 17) -> DataFrame:
+                block_bytes: int = 4_000_000, seed: int = 17) -> DataFrame:
     """Deal documents (doc_id, text, source) into blocks in which sources have their target weights.
 
-    Token shares are flattened until their entropy is ``entropy_share`` of the largest
+    Shares of the corpus are flattened until their entropy is ``entropy_share`` of the largest
     possible one, within ``max_repeats``.  Every source then goes through its documents in a
     new random order per pass; its last pass stops once its budget is met.  Blocks cut all
     sources at the same rates, so each holds the weights.
 
-    Returns (doc_id, source, pass, block, tokens, weight), one row per use of a document;
-    pass 0 holds every row.  A null source is a source of its own.  A token is a
-    white-space separated word; texts without any, null ones too, are used once.
+    Returns (doc_id, source, pass, block, n_bytes, weight), one row per use of a document;
+    pass 0 holds every row.  A null source is a source of its own.  Sizes are in
+    bytes of UTF-8, which follow the number of tokens in any script.  Empty texts, null ones too, are used once.
     """
-    units = cut(docs.select("doc_id", "source", word_count().alias("tokens")))
+    units = cut(docs.select("doc_id", "source", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")))
     plan = source_plan(units, entropy_share, max_repeats)
     uses = (units.alias("u").join(plan.alias("p"), F.col("u.source").eqNullSafe(F.col("p.source")))
             .select("u.*", "held", "weight", "repeats", "budget")
             .withColumn("pass", F.explode(F.sequence(F.lit(0), (F.ceil("repeats") - 1).cast("int"))))
             .withColumn("_order", F.xxhash64("doc_id", "pass", F.lit(seed)))
             .withColumn("_bucket", F.pmod("_order", F.lit(HASH_BUCKETS))))
-    # Tokens before each use: those of earlier hash buckets, then those before it in its own bucket.
-    sums = uses.groupBy("source", "pass", "_bucket").agg(F.sum("tokens").alias("_sum"))
+    # Bytes before each use: those of earlier hash buckets, then those before it in its own bucket.
+    sums = uses.groupBy("source", "pass", "_bucket").agg(F.sum("n_bytes").alias("_sum"))
     earlier = Window.partitionBy("source", "pass").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sums.select(F.col("source").alias("_s"), F.col("pass").alias("_p"), F.col("_bucket").alias("_b"), F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start"))
     within = Window.partitionBy("source", "pass", "_bucket").orderBy("_order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     before = F.col("pass") * F.col("held") + F.col("_start") + F.col("_within")
-    blocks = F.greatest(F.lit(1.0), F.ceil(F.col("budget") / block_tokens))
-    return (uses.withColumn("_within", F.coalesce(F.sum("tokens").over(within), F.lit(0)))
+    blocks = F.greatest(F.lit(1.0), F.ceil(F.col("budget") / block_bytes))
+    return (uses.withColumn("_within", F.coalesce(F.sum("n_bytes").over(within), F.lit(0)))
             .join(starts, F.col("source").eqNullSafe(F.col("_s")) & (F.col("pass") == F.col("_p")) & (F.col("_bucket") == F.col("_b")))
             .withColumn("_at", F.coalesce(F.try_divide(before, F.col("repeats") * F.col("held")), F.lit(0.0)))
             .filter((F.col("pass") == 0) | (F.col("_at") < 1))
-            .select("doc_id", "source", "pass", F.least(F.floor(F.col("_at") * blocks), blocks - 1).cast("long").alias("block"), "tokens", "weight"))
+            .select("doc_id", "source", "pass", F.least(F.floor(F.col("_at") * blocks), blocks - 1).cast("long").alias("block"), "n_bytes", "weight"))
 
 
 def mixed_documents(spark: SparkSession, base: str) -> DataFrame:

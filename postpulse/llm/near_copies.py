@@ -24,8 +24,9 @@ WORDS = 5
 BANDS, BAND_HASHES = 32, 4
 TOLERANCE = 1e-9
 BLOCK_ROWS = 200
+BLOCK_GRAMS = 1_000_000
 WORD = re.compile(r"\w+")
-MEMO_WORDS = 500_000
+MEMO_WORDS = 100_000
 _numbers = np.random.default_rng(23)
 MULTIPLIERS = _numbers.integers(1, 1 << 31, BANDS * BAND_HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
 FLIPS = _numbers.integers(0, 1 << 32, BANDS * BAND_HASHES, np.uint32)
@@ -94,12 +95,13 @@ def least_matches(hashes: int, similarity: float, tolerance: float) -> int:
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets, bands = [], []
+        sets, bands, grams_held = [], [], []
         for text in batch.column(1):
             grams = shingles(text.as_py())
             sets.append(blake2b(grams.tobytes(), digest_size=16).digest() if len(grams) else None)
             bands.append(band_keys(minhashes(grams)) if len(grams) else None)
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary()), pa.array(bands, pa.list_(pa.int64()))], names=["id", "set", "bands"])
+            grams_held.append(len(grams))
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(grams_held, pa.int64())], names=["id", "set", "bands", "grams"])
 
 
 def linked_pairs(sets: list[np.ndarray], sides: np.ndarray | None, pools: np.ndarray, band: int, similarity: float,
@@ -154,18 +156,19 @@ def _compare(similarity: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
 
 
 def pools_of(members: DataFrame, large: DataFrame) -> DataFrame:
-    """Pools of texts that meet in large buckets again and again: (id, pool, n).
+    """Pools of texts that meet in large buckets again and again: (id, pool, n, total).
 
     A big group of near copies fills a large bucket in most bands.  Its texts are then compared
     once, in one pool, instead of once per band.  Buckets that share a text are pooled if the
     pool has no more pairs than its buckets have together; the others are left as they are.
     """
-    tied = cut(components(members.join(large, ["band", "key"]).select("id", "first")))
+    meeting = members.join(large, ["band", "key"])
+    tied = cut(components(meeting.select("id", "first")).join(meeting.select("id", "grams").distinct(), "id"))
     squared = F.col("n").cast("double") * F.col("n")
-    sizes = tied.groupBy("component_id").agg(F.count(F.lit(1)).alias("n"))
+    sizes = tied.groupBy("component_id").agg(F.count(F.lit(1)).alias("n"), F.sum("grams").alias("total"))
     pairs = large.join(tied, F.col("first") == F.col("id")).groupBy("component_id").agg(F.sum(squared).alias("pairs"))
     worth = sizes.join(pairs, "component_id").filter(squared <= F.col("pairs"))
-    return cut(tied.join(worth, "component_id").select("id", F.col("component_id").alias("pool"), "n"))
+    return cut(tied.join(worth, "component_id").select("id", F.col("component_id").alias("pool"), "n", "total"))
 
 
 def near_copies(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -178,24 +181,24 @@ def near_copies(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     Texts meet in buckets of equal MinHash bands, which miss a pair at the threshold once in
     twenty million times.  Buckets with the same members are compared once, and
-    so are large ones that overlap (see ``pools_of``); large groups are compared in pairs of blocks.  Tasks return counts and a spanning set of links, never all pairs.
+    so are large ones that overlap (see ``pools_of``); groups of many or long texts are compared in pairs of blocks.  Tasks return counts and a spanning set of links, never all pairs.
     """
     ship_code(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType
-    sketches = cut(docs.select(F.col("doc_id").alias("id"), "text").mapInArrow(_sketch, T.StructType([T.StructField("id", id_type), T.StructField("set", T.BinaryType()), T.StructField("bands", T.ArrayType(T.LongType()))])))
-    single = cut(sketches.filter(F.col("set").isNotNull()).groupBy("set").agg(F.min(F.struct("id", "bands")).alias("one"), F.count(F.lit(1)).alias("copies"))
-                 .select("set", "one.id", "one.bands", "copies"))
-    members = single.select("id", "copies", F.posexplode("bands").alias("band", "key"))
+    sketches = cut(docs.select(F.col("doc_id").alias("id"), "text").mapInArrow(_sketch, T.StructType([T.StructField("id", id_type), T.StructField("set", T.BinaryType()), T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("grams", T.LongType())])))
+    single = cut(sketches.filter(F.col("set").isNotNull()).groupBy("set").agg(F.min(F.struct("id", "bands", "grams")).alias("one"), F.count(F.lit(1)).alias("copies"))
+                 .select("set", "one.id", "one.bands", "one.grams", "copies"))
+    members = single.select("id", "copies", "grams", F.posexplode("bands").alias("band", "key"))
     hashed = F.xxhash64("id").cast("decimal(20,0)")
-    buckets = cut(members.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n"), F.sum(hashed).alias("_sum"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("_xor"), F.min("id").alias("first"))
-                  .filter("n > 1").groupBy("n", "_sum", "_xor").agg(F.min(F.struct("band", "key", "first")).alias("b")).select("b.*", "n"))
+    buckets = cut(members.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n"), F.sum(hashed).alias("_sum"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("_xor"), F.min("id").alias("first"), F.sum("grams").alias("total"))
+                  .filter("n > 1").groupBy("n", "_sum", "_xor").agg(F.min(F.struct("band", "key", "first", "total")).alias("b")).select("b.*", "n"))
     pools = pools_of(members, buckets.filter(F.col("n") > BLOCK_ROWS))
     in_pool = pools.select("id", "pool")
     apart = (buckets.join(in_pool.withColumnRenamed("id", "first"), "first", "left")
-             .filter(F.col("pool").isNull() | (F.col("n") <= BLOCK_ROWS)).select("band", "key", "n"))
-    groups = (members.join(apart, ["band", "key"]).join(in_pool, "id", "left")
+             .filter(F.col("pool").isNull() | (F.col("n") <= BLOCK_ROWS)).select("band", "key", "n", "total"))
+    groups = (members.drop("grams").join(apart, ["band", "key"]).join(in_pool, "id", "left")
               .unionByName(single.select("id", "copies").join(pools, "id").select("*", F.lit(-1).alias("band"), F.xxhash64("pool").alias("key"))))
-    blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_ROWS, F.col("total") / BLOCK_GRAMS)).cast("int")
     own = F.pmod(F.xxhash64("id", F.lit(2)), blocks).cast("int")
     placed = (groups.withColumn("_own", own).withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
               .select("id", "copies", "pool", "band", "key", F.least("_own", "_other").alias("low"), F.greatest("_own", "_other").alias("high"), F.col("_own").alias("side")))

@@ -18,6 +18,9 @@ from postpulse.operators.materialize import cut
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 SHARD_ROWS = 2_500
+#: Sequences less full than this are opened and packed again with those of other shards.
+FULL_ENOUGH = 0.98
+MOST_ROUNDS = 16
 END_OF_TEXT = (0).to_bytes(4, "little")
 
 
@@ -38,6 +41,7 @@ def _cutter(content: bytes, size: int) -> Callable[[Iterator[pa.RecordBatch]], I
                                                       (pa.int32(), pa.int64(), pa.int64(), pa.int64()), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), *columns],
                                              names=["id", "piece", "start", "length", "ids_crc32"])
+        encoder.forget()
     return pieces
 
 
@@ -88,23 +92,37 @@ def pack(pieces: DataFrame, size: int = 2048, shard_rows: int = SHARD_ROWS) -> D
     """Assign pieces (with a ``length`` from 1 to ``size``) to sequences of at most ``size`` tokens.
 
     Full pieces fill a sequence each.  The others are dealt by hash into shards of about
-    ``shard_rows`` rows, which are packed side by side from the longest piece to the shortest;
-    a shard leaves few sequences part-filled, so the loss does not grow with the input.
+    ``shard_rows`` rows, which are packed side by side from the longest piece to the shortest.
+    Sequences that a shard leaves part-filled are opened and packed again, together with those of
+    other shards, until one shard holds them all: the loss does not grow with the input.
     Adds ``sequence_id`` and ``offset``; each sequence is filled without gaps from 0.
     Rows that are equal are packed as separate pieces.
     """
-    shards = max(1, -(-pieces.filter(F.col("length") < size).count() // shard_rows))
-    schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
+    schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType()), T.StructField("_open", T.BooleanType())])
 
-    def place(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("length", ascending=False, kind="stable").drop(columns="_shard")
-        bins, offsets = sum_of_squares(rows["length"].to_numpy(), size)
-        return rows.assign(sequence_id=bins * shards + int(key[0]), offset=offsets)
+    def placed(rows: DataFrame, shards: int, turn: int) -> DataFrame:
+        def place(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+            rows = rows.sort_values("length", ascending=False, kind="stable").drop(columns="_shard")
+            lengths = rows["length"].to_numpy()
+            bins, offsets = sum_of_squares(lengths, size)
+            part_filled = np.bincount(bins, lengths)[bins] < FULL_ENOUGH * size
+            return rows.assign(sequence_id=(bins * shards + int(key[0])) * MOST_ROUNDS + turn, offset=offsets, _open=part_filled)
+        return rows.withColumn("_shard", F.pmod(F.xxhash64("id", "piece", F.lit(turn)), F.lit(shards))).groupBy("_shard").applyInPandas(place, schema)
 
-    part = pieces.filter(F.col("length") < size).withColumn("_shard", F.pmod(F.xxhash64("id", "piece"), F.lit(shards)))
     full = pieces.filter(F.col("length") == size)
-    return (part.groupBy("_shard").applyInPandas(place, schema)
-            .unionByName(full.withColumn("sequence_id", -1 - F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long"))))
+    done = full.withColumn("sequence_id", -1 - F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long"))
+    rest = pieces.filter(F.col("length") < size)
+    count = rest.count()
+    for turn in range(MOST_ROUNDS):
+        shards = max(1, -(-count // shard_rows))
+        if shards == 1:
+            return done.unionByName(placed(rest, 1, turn).drop("_open"))
+        packed = cut(placed(rest, shards, turn))
+        left = packed.filter("_open").count()
+        if 2 * left > count or turn == MOST_ROUNDS - 1:  # too few short pieces to fill the gaps: packing again gains little
+            return done.unionByName(packed.drop("_open"))
+        done = done.unionByName(packed.filter(~F.col("_open")).drop("_open"))
+        rest, count = packed.filter("_open").select(pieces.columns), left
 
 
 def pack_texts(docs: DataFrame, tokenizer_file: str, size: int = 2048) -> DataFrame:

@@ -58,11 +58,15 @@ class PieceEncoder:
         found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found] if self.as_bytes else [len(e) for e in found]
 
+    def forget(self) -> None:
+        """Free the remembered pieces, as a reused worker would keep them through other stages."""
+        self.memo, self.held = {}, 0
+
     def encode(self, texts: list[str]) -> list[int | bytes]:
         """One result per text, in order."""
         split = [t.split(" ") for t in texts]
         if self.held > MEMO_BYTES:
-            self.memo, self.held = {}, 0
+            self.forget()
         memo = self.memo
         new = {p for p in set().union(*split) if p not in memo}
         unsafe = {p for p in new if not p or p[0].isspace() or p[-1].isspace()}
@@ -111,6 +115,8 @@ def _counter(content: bytes, is_json: bool) -> Callable[[Iterator[pa.RecordBatch
             lengths = [n for a, b in by_size(texts) for n in encoder.encode(texts[a:b])]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(lengths, pa.int64())],
                                              names=["id", "n_bytes", "n_tokens"])
+        if is_json:
+            encoder.forget()
     return count
 
 

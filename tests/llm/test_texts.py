@@ -50,22 +50,55 @@ def test_languages_of_held_out_texts(spark):
     got = language.identify_languages(documents(spark, rows)).toPandas().sort_values("doc_id")
     assert (got["lang_pred"][:180] == [r[1] for r in rows[:180]]).all() and got["held_out"].any()
     assert list(got["lang_pred"][180:]) == ["und", "und", "und", "two"] and got["score"].between(0, 1).all()
-    unlabelled = language.identify_languages(documents(spark, [("abc", None, None)])).first()
-    assert (unlabelled["lang_pred"], unlabelled["score"]) == ("und", 0.0)
+    assert list(got["rejected"]) == [False] * 180 + [True, True, True, False]
+
+
+def test_texts_without_a_model_or_without_letters(spark):
+    texts = ["abc", "\u00bd \u00b2 \u2460", "_ 7", "\u65e5\u672c"]
+    got = language.identify_languages(documents(spark, [(t, None, None) for t in texts])).orderBy("doc_id").collect()
+    assert [(r["lang_pred"], r["score"], r["rejected"]) for r in got] == [("und", 0.0, False), ("und", 0.0, True), ("und", 0.0, True), ("und", 0.0, False)]
+    labelled = [("abc def " * 9, "en", None)] * 9 + [("\u00bd \u00b2 \u2460", "en", None)]
+    got = language.identify_languages(documents(spark, labelled)).orderBy("doc_id").collect()
+    assert [r["lang_pred"] for r in got] == ["en"] * 9 + ["und"] and not got[0]["rejected"]
+    assert language.identify_languages(documents(spark, [])).count() == 0
+
+
+def test_each_languages_sample_stays_within_its_share(spark):
+    rows = [(f"word{i} text", f"l{i % 40}", None) for i in range(4000)] + [("same text", "l0", None)] * 500
+    model = language.train(documents(spark, rows), per_language=30, in_all=200)
+    assert len(model.languages) == 40
+
+
+def test_part_filled_sequences_of_all_shards_are_packed_again(spark):
+    """Pieces of two thirds and one third, a few per shard: packed shard by shard they would leave a gap in each."""
+    rows = [(i, 0, 0, 1365 if i % 3 else 683 - i % 7, i) for i in range(3000)]
+    pieces = spark.createDataFrame(rows, "id long, piece int, start long, length long, ids_crc32 long")
+    got = packing.pack(pieces, shard_rows=40).toPandas()
+    assert sorted(got["id"]) == list(range(3000))
+    for _, held in got.sort_values("offset").groupby("sequence_id"):
+        assert list(held["offset"]) == [0, *held["length"].cumsum()[:-1]] and held["length"].sum() <= 2048
+    assert got["sequence_id"].nunique() <= packing.pack(pieces, shard_rows=10_000).toPandas()["sequence_id"].nunique() + 2
+    assert packing.pack(pieces.filter("false")).count() == 0
 
 
 def test_mixing_flattens_the_largest_source(spark):
     rows = [("w " * 20, None, "big")] * 600 + [("w " * 20, None, "small")] * 200 + [("w " * 20, None, None)] * 200 + [(None, None, "empty")]
-    got = mixing.mix_sources(documents(spark, rows), block_tokens=4000).toPandas()
+    got = mixing.mix_sources(documents(spark, rows), block_bytes=8000).toPandas()
     assert got["doc_id"].nunique() == len(rows) and not got.duplicated(["doc_id", "pass"]).any()
-    used = got.groupby("source", dropna=False)["tokens"].sum() / got["tokens"].sum()
+    used = got.groupby("source", dropna=False)["n_bytes"].sum() / got["n_bytes"].sum()
     weight = got.groupby("source", dropna=False)["weight"].first()
     assert (abs(used - weight) < 0.02).all() and weight["small"] > 0.2 and weight["big"] < 0.6
-    by_block = got[got["source"] == "big"].groupby("block")["tokens"].sum() / got.groupby("block")["tokens"].sum()
+    by_block = got[got["source"] == "big"].groupby("block")["n_bytes"].sum() / got.groupby("block")["n_bytes"].sum()
     assert (abs(by_block - weight["big"]) < 0.15).all()
     assert mixing.mix_sources(documents(spark, [])).count() == 0
 
 
+def test_sources_of_equal_size_weigh_the_same_in_any_script(spark):
+    rows = [("word " * 60, None, "english")] * 50 + [("\u65e5\u672c\u8a9e\u6587" * 25, None, "chinese")] * 50
+    got = mixing.mix_sources(documents(spark, rows)).toPandas()
+    assert len(got) == 100 and (abs(got["weight"] - 0.5) < 1e-9).all()
+
+
 def test_patterns_of_personal_data(spark):
     # Invented addresses and numbers.
     texts = [None, "a@b.c_d@e.f x@y", "1.2.3.4.5.6.7.8 300.1.1.1", "😀 +1 (555) 010-9999", "4111 1111 1111 1111, 4111-1111-1111-1112", "1" * 20_000 + " " + "a" * 50_000,
