@@ -19,8 +19,11 @@ from postpulse.operators.materialize import cut
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a known language; those without letters go."""
-    known = identify_languages(docs).filter(F.col("lang_pred") != "und").select("doc_id")
+    """Documents in a known language; those without letters or like no language go.
+
+    Where no document has a usable label, all those with letters stay.
+    """
+    known = identify_languages(docs).filter(~F.col("rejected")).select("doc_id")
     return docs.join(known, "doc_id", "left_semi").select(docs.columns)
 
 
