@@ -1,11 +1,13 @@
 """Personal data in texts: patterns, and terms that give a protected entity away.
 
-Contact and payment details are found by pattern.  Terms that occur next to one of them so
-often that they reveal it (measured by co-occurrence over the whole corpus) are found too.
+Contact and payment details are found by pattern.  Terms that share their documents with one
+of them so often that they reveal it (measured over the whole corpus) are found too.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,25 +25,45 @@ PATTERNS = {
 KINDS = (*PATTERNS, "term")
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 SPANS = "array<struct<start:bigint,kind:int,end:bigint,found:string>>"
-NEAR_CHARS = 60
-MIN_CONTEXTS = 3
 MIN_DISCLOSURE = 0.5
 MIN_BITS = 3.0
+#: An ordinary word reveals an entity from this many shared documents on; with fewer they may share them by chance.
+ORDINARY_DOCUMENTS = 3
+CHUNK = 64
+
+
+def named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """The array ``use(value)``, with the array ``value`` worked out once however often it is used."""
+    return F.element_at(F.transform(F.array(value), lambda v: use(v)), 1)
+
+
+def totals_before(lengths: Column, levels: int = 3) -> Column:
+    """For each entry of a named array, the sum of all entries before it.
+
+    Entries are summed in chunks, and the chunks' sums likewise, so that the work follows the
+    number of entries.  A running array, which is copied for each entry, is left for the last level.
+    """
+    if not levels:
+        add = lambda state, n: F.struct((state["sum"] + n).alias("sum"), F.concat(state["before"], F.array(state["sum"])).alias("before"))
+        return F.aggregate(lengths, F.struct(F.lit(0).cast("long").alias("sum"), F.array().cast("array<bigint>").alias("before")), add)["before"]
+    part = lambda start, n: F.aggregate(F.slice(lengths, start + 1, n), F.lit(0).cast("long"), lambda a, b: a + b)
+    chunks = F.transform(F.sequence(F.lit(0), F.floor(F.size(lengths) / CHUNK).cast("int")), lambda c: part(c * CHUNK, F.lit(CHUNK)))
+    earlier = named(chunks, lambda sums: totals_before(sums, levels - 1))
+    return named(earlier, lambda before: F.transform(lengths, lambda n, i: before[F.floor(i / CHUNK).cast("int")] + part(i - i % CHUNK, i % CHUNK)))
 
 
 def matches(text: Column, pattern: str | Column, kind: int) -> Column:
     """Leftmost non-overlapping matches as (start, kind, end, found), in code points, end exclusive."""
     regex = F.lit(pattern) if isinstance(pattern, str) else pattern
     parts = F.arrays_zip(F.split(text, regex, -1).alias("gap"), F.regexp_extract_all(text, regex, F.lit(0)).alias("found"))
+    width = lambda part: F.length(part["gap"]) + F.coalesce(F.length(part["found"]), F.lit(0)).cast("long")
 
-    def add(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["gap"])
-        end = start + F.coalesce(F.length(part["found"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), part["found"].alias("found"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    def spans(parts: Column) -> Column:
+        before = named(F.transform(parts, width), totals_before)
+        return named(before, lambda before: F.transform(parts, lambda part, i: F.struct(
+            (before[i] + F.length(part["gap"])).alias("start"), F.lit(kind).alias("kind"), (before[i] + width(part)).alias("end"), part["found"].alias("found"))))
 
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(SPANS).alias("spans"))
-    return F.filter(F.aggregate(parts, start, add)["spans"], lambda s: s["found"].isNotNull())
+    return F.filter(named(parts, spans), lambda s: s["found"].isNotNull())
 
 
 def digits(text: Column) -> Column:
@@ -74,35 +96,51 @@ def pattern_spans(text: Column) -> Column:
 
 
 def words(text: Column) -> Column:
-    """Distinct lower-cased runs of three or more letters."""
-    return F.filter(F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+")), lambda w: F.length(w) >= 3)
+    """Distinct runs of two or more letters."""
+    return F.filter(F.array_distinct(F.split(text, r"[^\p{L}]+")), lambda w: F.length(w) >= 2)
+
+
+def in_same_rows(ids: str) -> tuple[Column, ...]:
+    """Aggregates that are equal for groups holding the same set of ids."""
+    return (F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(ids).cast("decimal(20,0)")).alias("sum"), F.bit_xor(F.xxhash64(ids, F.lit(1))).alias("xor"))
 
 
 def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     """Terms that give an entity away, by document that holds them: (doc_id, terms).
 
-    A term reveals an entity (one address or number) when it stands within 60 characters of
-    it in at least three different surroundings, at least half of the documents with the
-    term are such documents, and meeting the term makes the entity at least eight times
-    (three bits) likelier than usual.  Copies of one passage are one surrounding.
+    A term reveals an entity (one address or number) when at least half of the documents with
+    the term hold the entity too, and meeting the term makes the entity at least eight times
+    (three bits) likelier than usual.  A name, written with a capital wherever it shares a document with
+    an entity, can do so from its first occurrence on; any other word has to share three documents with it.
+
+    Terms are counted by aggregation, and only those that may still reveal something are tied
+    to documents.  Terms with the same documents are measured once, and so are entities.
     """
-    context = F.concat_ws(" ", F.substring(F.col("text"), F.greatest(F.col("s.start") + 1 - NEAR_CHARS, F.lit(1)).cast("int"), F.least(F.col("s.start"), F.lit(NEAR_CHARS)).cast("int")),
-                          F.substring(F.col("text"), (F.col("s.end") + 1).cast("int"), F.lit(NEAR_CHARS)))
-    mentions = cut(found.filter(F.size("spans") > 0).select("doc_id", "text", F.explode("spans").alias("s"))
-                   .select("doc_id", F.lower("s.found").alias("entity"), context.alias("context")))
-    several = mentions.groupBy("entity", "context").agg(F.count(F.lit(1)).alias("_n")).groupBy("entity").agg(F.count(F.lit(1)).alias("contexts")).filter(F.col("contexts") >= MIN_CONTEXTS)
-    near = cut(mentions.join(several, "entity", "left_semi").select("doc_id", "entity", F.xxhash64("context").alias("context"), F.explode(words(F.col("context"))).alias("term")))
-    enough = near.select("entity", "term", "context").distinct().groupBy("entity", "term").agg(F.count(F.lit(1)).alias("contexts")).filter(F.col("contexts") >= MIN_CONTEXTS)
-    pairs = cut(near.select("entity", "term", "doc_id").distinct().groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together")).join(enough, ["entity", "term"], "left_semi"))
-    candidates = cut(pairs.select("term").distinct())
-    held = cut(docs.select("doc_id", F.explode(words(F.col("text"))).alias("term")).join(candidates, "term"))
+    holding = found.filter(F.size("spans") > 0)
+    mentions = cut(holding.select("doc_id", F.explode(F.array_distinct(F.transform("spans", lambda s: F.lower(s["found"])))).alias("entity")).distinct())
+    same = mentions.groupBy("entity").agg(*in_same_rows("doc_id")).withColumnRenamed("n", "with_entity")
+    entities = cut(mentions.join(same, "entity").select("doc_id", "with_entity", F.struct("sum", "xor").alias("entity")).distinct())
+    most = entities.agg(F.max("with_entity")).scalar()
     documents = docs.count()
-    with_term = held.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-    with_entity = mentions.select("entity", "doc_id").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity"))
-    share = F.col("together") / F.col("with_term")
-    telling = (pairs.join(with_term, "term").join(with_entity, "entity")
-               .filter((share >= MIN_DISCLOSURE) & (F.log2(share * documents / F.col("with_entity")) >= MIN_BITS)).select("term").distinct())
-    return held.join(telling, "term").groupBy("doc_id").agg(F.array_sort(F.collect_set("term")).alias("terms"))
+
+    outside = F.regexp_replace("text", PATTERNS["email"], " ")
+    near = cut(holding.select("doc_id", F.explode(words(outside)).alias("word"))
+               .groupBy("doc_id", F.lower("word").alias("term")).agg(F.bool_and(F.col("word").rlike(r"^\p{Lu}")).alias("name")))
+    beside = near.groupBy("term").agg(*in_same_rows("doc_id"), F.bool_and("name").alias("name"))
+    every = docs.select(F.explode(words(F.lower("text"))).alias("term"))
+    with_term = every.groupBy("term").agg(F.count(F.lit(1)).alias("with_term")).filter((F.col("with_term") <= documents / 2**MIN_BITS) & (F.col("with_term") * MIN_DISCLOSURE <= most))
+    able = cut(beside.join(with_term, "term").filter((F.col("n") >= F.col("with_term") * MIN_DISCLOSURE) & (F.col("name") | (F.col("n") >= ORDINARY_DOCUMENTS)))
+               .select("term", "name", "with_term", F.struct("sum", "xor", "name", "with_term").alias("like")))
+
+    firsts = able.groupBy("like").agg(F.min("term").alias("term")).select("term", "like")
+    together = (near.select("doc_id", "term").join(firsts, "term").join(entities, "doc_id")
+                .groupBy("like", "entity", "with_entity").agg(F.count(F.lit(1)).alias("together")))
+    share = F.col("together") / F.col("like.with_term")
+    telling = (together.filter((share >= MIN_DISCLOSURE) & (F.log2(share * documents / F.col("with_entity")) >= MIN_BITS)
+                               & (F.col("like.name") | (F.col("together") >= ORDINARY_DOCUMENTS))).select("like").distinct())
+    terms = cut(able.join(telling, "like", "left_semi").select("term"))
+    return (docs.select("doc_id", F.explode(words(F.lower("text"))).alias("term")).join(terms, "term")
+            .groupBy("doc_id").agg(F.array_sort(F.collect_set("term")).alias("terms")))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -115,6 +115,23 @@ def test_terms_that_reveal_an_address_are_removed(spark):
     assert clean[0] == "monday  writes from [email] monday" and clean[3] == " was here" and clean[4] == texts[4]
 
 
+def test_a_name_beside_an_address_that_occurs_once_is_removed(spark):
+    # Invented people and addresses.
+    texts = [f"the report on topic {i % 5} was sent. The team met on monday" for i in range(60)]
+    texts += ["The report was sent by Quennell Abzug, of the team, on a long and quiet monday with nothing else to say. Write to q.a@corp.example", None, ""]
+    clean = [r["text"] for r in personal_data.sanitise(documents(spark, [(t, None, None) for t in texts])).orderBy("doc_id").collect()]
+    assert clean[60] == "The report was sent by  , of the team, on a long and quiet monday with nothing else to say.  to [email]"
+    assert clean[:60] == texts[:60] and clean[61:] == ["", ""]
+    assert personal_data.find_personal_data(documents(spark, [])).count() == 0
+
+
+def test_a_text_with_very_many_numbers(spark):
+    text = " ".join(f"10.0.{i % 256}.{i // 256 % 256}" for i in range(100_000))
+    got = personal_data.find_personal_data(documents(spark, [(text, None, None)])).select("spans").first()["spans"]
+    ends = [s["end"] for s in got if s["kind"] == 1]
+    assert len(ends) == 100_000 and ends[-1] == len(text) and all(text[s["start"]:s["end"]] == s["found"] for s in got)
+
+
 def test_licences_are_inherited_from_the_nearest_folder(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/LICENSE.txt", "notes\nLicensed under the Apache License, Version 2.0."), ("a/x.py", "code"),
              ("a/b/c/y.py", None), ("a/b/z.py", "All rights reserved."), ("q/w.py", ""), (None, "words"), ("top", "word " * 50_000)]
