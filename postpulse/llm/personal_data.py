@@ -108,7 +108,7 @@ def in_same_rows(ids: str) -> tuple[Column, ...]:
 def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     """Terms that give an entity away, by document that holds them: (doc_id, terms).
 
-    A term reveals an entity (one address or number) when at least half of the documents with
+    A term reveals an entity (one address or number) when more than half of the documents with
     the term hold the entity too, and meeting the term makes the entity at least eight times
     (three bits) likelier than usual.  A name, written with a capital wherever it shares a document with
     an entity, can do so from its first occurrence on; any other word has to share three documents with it.
@@ -128,15 +128,15 @@ def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
                .groupBy("doc_id", F.lower("word").alias("term")).agg(F.bool_and(F.col("word").rlike(r"^\p{Lu}")).alias("name")))
     beside = near.groupBy("term").agg(*in_same_rows("doc_id"), F.bool_and("name").alias("name"))
     every = docs.select(F.explode(words(F.lower("text"))).alias("term"))
-    with_term = every.groupBy("term").agg(F.count(F.lit(1)).alias("with_term")).filter((F.col("with_term") <= documents / 2**MIN_BITS) & (F.col("with_term") * MIN_DISCLOSURE <= most))
-    able = cut(beside.join(with_term, "term").filter((F.col("n") >= F.col("with_term") * MIN_DISCLOSURE) & (F.col("name") | (F.col("n") >= ORDINARY_DOCUMENTS)))
+    with_term = every.groupBy("term").agg(F.count(F.lit(1)).alias("with_term")).filter((F.col("with_term") <= documents / 2**MIN_BITS) & (F.col("with_term") * MIN_DISCLOSURE < most))
+    able = cut(beside.join(with_term, "term").filter((F.col("n") > F.col("with_term") * MIN_DISCLOSURE) & (F.col("name") | (F.col("n") >= ORDINARY_DOCUMENTS)))
                .select("term", "name", "with_term", F.struct("sum", "xor", "name", "with_term").alias("like")))
 
     firsts = able.groupBy("like").agg(F.min("term").alias("term")).select("term", "like")
     together = (near.select("doc_id", "term").join(firsts, "term").join(entities, "doc_id")
                 .groupBy("like", "entity", "with_entity").agg(F.count(F.lit(1)).alias("together")))
     share = F.col("together") / F.col("like.with_term")
-    telling = (together.filter((share >= MIN_DISCLOSURE) & (F.log2(share * documents / F.col("with_entity")) >= MIN_BITS)
+    telling = (together.filter((share > MIN_DISCLOSURE) & (F.log2(share * documents / F.col("with_entity")) >= MIN_BITS)
                                & (F.col("like.name") | (F.col("together") >= ORDINARY_DOCUMENTS))).select("like").distinct())
     terms = cut(able.join(telling, "like", "left_semi").select("term"))
     return (docs.select("doc_id", F.explode(words(F.lower("text"))).alias("term")).join(terms, "term")
