@@ -36,8 +36,9 @@ def touched_windows(published: DataFrame, added: DataFrame) -> tuple[DataFrame,
     first published hour, if a new post is older than it.
     """
     hours = cut(added.select(floor_hour("created_ts").alias("hour")).distinct())
-    first = published.agg(F.min("window_start").alias("old")).join(hours.agg(F.min("hour").alias("new")), how="cross")
-    origin = cut(first.select(F.least("old", "new").alias("origin"), F.coalesce("old", "new").alias("old")))
+    none = F.lit(None).cast("timestamp")
+    both = published.select(F.col("window_start").alias("old"), none.alias("new")).union(hours.select(none, "hour"))
+    origin = cut(both.agg(F.min("old").alias("old"), F.min("new").alias("new")).select(F.least("old", "new").alias("origin"), F.coalesce("old", "new").alias("old")))
     between = origin.select(F.explode(F.sequence("origin", "old", F.expr("INTERVAL 1 HOUR"))).alias("hour"), "old").filter(F.col("hour") < F.col("old"))
     starts = _hours_around(hours, SLIDING_HOURS - 1, 0).union(between.select("hour")).distinct()
     return hours, cut(starts), origin.select("origin")
