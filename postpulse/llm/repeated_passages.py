@@ -25,6 +25,7 @@ ANCHOR = 64
 BUCKET_ROWS = 2_000
 HOT_ROWS = 500
 STEP = 18
+COMPARED_AT_ONCE = 10_000
 
 
 @cache
@@ -93,14 +94,37 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                          names=["id", "around", "anchor", "first", "body"])
 
 
+def occurrences(data: np.ndarray, hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """How often the 400-byte string at each of ``places`` in ``data`` stands at any of them.
+
+    Strings are brought together by hash and then compared byte by byte, so that two strings
+    which only share their hash are told apart.
+    """
+    order, group = np.argsort(hashes, kind="stable"), np.empty(len(hashes), np.int64)
+    new = np.diff(hashes[order], prepend=hashes[order[:1]]) != 0
+    group[order] = np.cumsum(new)
+    follows = np.flatnonzero(~new[1:])
+    strings, differ = np.lib.stride_tricks.sliding_window_view(data, LENGTH), []
+    for k in range(0, len(follows), COMPARED_AT_ONCE):
+        part = follows[k:k + COMPARED_AT_ONCE]
+        unequal = (strings[places[order[part]]] != strings[places[order[part + 1]]]).any(axis=1)
+        differ.append(group[order[part[unequal]]])
+    if any(map(len, differ)):
+        known: dict[bytes, int] = {}
+        for i in np.flatnonzero(np.isin(group, np.concatenate(differ))):
+            group[i] = len(hashes) + known.setdefault(strings[places[i]].tobytes(), len(known))
+    return np.bincount(group)[group]
+
+
 def _windows(bodies: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, body number and start of every 400-byte string in the bodies."""
+    """Number of occurrences, body number and start of every 400-byte string in the bodies."""
     sizes = np.array([len(b) for b in bodies])
     begins = np.cumsum(sizes) - sizes
     body = np.repeat(np.arange(len(bodies)), sizes - LENGTH + 1)
     count = np.cumsum(sizes - LENGTH + 1) - (sizes - LENGTH + 1)
     start = np.arange(len(body)) - count[body]
-    return rolling_hashes(np.frombuffer(b"".join(bodies), np.uint8), LENGTH)[begins[body] + start], body, start
+    data, places = np.frombuffer(b"".join(bodies), np.uint8), begins[body] + start
+    return occurrences(data, rolling_hashes(data, LENGTH)[places], places), body, start
 
 
 def _ranges(body: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -115,9 +139,8 @@ def _ranges(body: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def _repeats(table: pa.Table) -> pa.Table:
     """Ranges of each body whose 400-byte strings occur again in this group of whole anchors."""
     bodies = table.column("body").to_pylist()
-    hashes, body, start = _windows(bodies)
-    _, at, count = np.unique(hashes, return_inverse=True, return_counts=True)
-    again = (count[at] > 1) | (table.column("copies").to_numpy()[body] > 1)
+    count, body, start = _windows(bodies)
+    again = (count > 1) | (table.column("copies").to_numpy()[body] > 1)
     body, begin, end = _ranges(body[again], start[again])
     return pa.table({"around": table.column("around").take(pa.array(body)), "begin": pa.array(begin, pa.int64()), "end": pa.array(end, pa.int64())})
 
@@ -126,23 +149,25 @@ def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each body's strings in steps of up to 18 neighbours, counted from the anchor.
 
     All strings of a step share a core of at least 383 bytes, so equal strings have equal
-    cores.  ``part`` stands for all bytes of the step.
+    cores.  ``part`` stands for all bytes of the step, and ``strings`` hold what each string has besides the core.
     """
     for batch in batches:
         rows = []
         for around, body, copies in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             data = np.frombuffer(body, np.uint8)
-            hashes, last, begin = rolling_hashes(data, LENGTH).view(np.int64), len(data) - LENGTH, 0
+            last, begin = len(data) - LENGTH, 0
             anchor = last + int(np.argmin(rolling_hashes(data[last:], ANCHOR) >> np.uint64(32)))
             while begin <= last:
                 edge = anchor - (anchor - begin) // STEP * STEP
                 end = min(edge, last)
-                core, part = body[edge:edge - STEP + 1 + LENGTH], body[begin:end + LENGTH]
-                rows.append((around, copies, begin, xxh3_128_digest(core, anchor - edge), xxh3_128_digest(part, anchor - begin), hashes[begin:end + 1]))
+                after = edge - STEP + 1 + LENGTH
+                core, part = body[edge:after], body[begin:end + LENGTH]
+                strings = [bytes([edge - i]) + body[i:edge] + body[after:i + LENGTH] for i in range(begin, end + 1)]
+                rows.append((around, copies, begin, xxh3_128_digest(core, anchor - edge), xxh3_128_digest(part, anchor - begin), strings))
                 begin = end + 1
         columns = zip(*rows, strict=True) if rows else [[]] * 6
-        kinds = (pa.binary(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["around", "copies", "begin", "core", "part", "hashes"])
+        kinds = (pa.binary(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.binary()))
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["around", "copies", "begin", "core", "part", "strings"])
 
 
 def _hot_repeats(bodies: DataFrame) -> DataFrame:
@@ -152,13 +177,13 @@ def _hot_repeats(bodies: DataFrame) -> DataFrame:
     steps that differ around a common core.  Strings of one step overlap, so what repeats in it
     is one range.
     """
-    steps = cut(bodies.mapInArrow(_steps, "around binary, copies long, begin long, core binary, part binary, hashes array<long>"))
-    parts = cut(steps.groupBy("core", "part").agg(F.sum("copies").alias("n"), F.first("hashes").alias("hashes")))
+    steps = cut(bodies.mapInArrow(_steps, "around binary, copies long, begin long, core binary, part binary, strings array<binary>"))
+    parts = cut(steps.groupBy("core", "part").agg(F.sum("copies").alias("n"), F.first("strings").alias("strings")))
     shared = cut(parts.groupBy("core").agg(F.count(F.lit(1)).alias("_parts")).filter("_parts > 1").select("core"))
-    strings = parts.join(shared, "core").select("part", F.posexplode("hashes").alias("at", "hash"))
-    again = cut(strings.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("hash"))
-    whole = parts.filter("n > 1").select("part", F.lit(0).alias("low"), (F.size("hashes") - 1).alias("high"))
-    ranges = cut(strings.join(again, "hash").select("part", F.col("at").alias("low"), F.col("at").alias("high")).union(whole)
+    strings = parts.join(shared, "core").select("core", "part", F.posexplode("strings").alias("at", "string"))
+    again = cut(strings.groupBy("core", "string").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("core", "string"))
+    whole = parts.filter("n > 1").select("part", F.lit(0).alias("low"), (F.size("strings") - 1).alias("high"))
+    ranges = cut(strings.join(again, ["core", "string"]).select("part", F.col("at").alias("low"), F.col("at").alias("high")).union(whole)
                  .groupBy("part").agg(F.min("low").alias("low"), F.max("high").alias("high")))
     return steps.join(ranges, "part").select("around", (F.col("begin") + F.col("low")).alias("begin"), (F.col("begin") + F.col("high") + LENGTH).alias("end"))
 

@@ -122,6 +122,14 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 150)}
 
 
+def test_strings_that_share_a_hash_are_told_apart():
+    data = np.frombuffer(b"a" * 400 + b"b" * 400 + b"a" * 400, np.uint8)
+    places = np.array([0, 400, 800])
+    assert list(repeated_passages.occurrences(data, np.zeros(3, np.uint64), places)) == [2, 1, 2]
+    assert list(repeated_passages.occurrences(data, np.array([5, 9, 5], np.uint64), places)) == [2, 1, 2]
+    assert len(repeated_passages.occurrences(data, np.zeros(0, np.uint64), places[:0])) == 0
+
+
 @pytest.mark.parametrize("hot", [5000, 1])
 def test_repeated_passages_equal_brute_force(spark, monkeypatch, hot):
     monkeypatch.setattr(repeated_passages, "HOT_ROWS", hot)
