@@ -1,4 +1,4 @@
-"""Graph jobs over accounts and hashtags: PageRank, connected components, communities.
+"""Graph jobs over accounts and hashtags: PageRank and connected components.
 
 Each iteration is one join of an edge table with a node table and one
 aggregation, all on Spark.  Lineage is cut with ``checkpoint()`` into the
@@ -11,12 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.operators.components import components
 from postpulse.operators.enrich import hashtags_of, mentions_of
 from postpulse.operators.materialize import checkpoint_step, cut
 
 
-
-
 def repost_edges(raw: DataFrame) -> DataFrame:
     """Weighted edges from a post's author to the reposted original's author.
 
@@ -80,29 +79,13 @@ def tag_links(raw: DataFrame) -> DataFrame:
     return star.union(star.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_iter: int = 200) -> DataFrame:
-    """Label every node with the smallest node of its component.
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Label every node with the smallest node of its component: ``(node, component)``.
 
-    Each round takes the smallest label among a node's neighbours, then jumps
-    to its label's label; rounds repeat until no label changes.
-    Returns ``(node, component)``.
+    A component that holds nearly all nodes is tied together without joining on its label.
     """
-    links = cut(links)
-    labels = checkpoint_step(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_iter):
-        via = (links.join(labels.withColumnRenamed("node", "b"), "b")
-               .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("_nb")))
-        moved = (labels.join(via, "node", "left")
-                 .select("node", F.least("label", F.coalesce("_nb", "label")).alias("label")))
-        jumped = (moved.join(moved.select(F.col("node").alias("label"), F.col("label").alias("_jump")), "label", "left")
-                  .select("node", F.least("label", F.coalesce("_jump", "label")).alias("label")))
-        jumped = checkpoint_step(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .filter(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle in {max_iter} rounds")
+    tied = components(links).withColumnRenamed("id", "node")
+    return nodes.select("node").join(tied, "node", "left").select("node", F.coalesce("component_id", "node").alias("component"))
 
 
 def mention_links(raw: DataFrame) -> DataFrame:
@@ -112,28 +95,3 @@ def mention_links(raw: DataFrame) -> DataFrame:
              .filter(F.col("a") != F.col("b")))
     both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
     return both.groupBy("a", "b").agg(F.count(F.lit(1)).cast("double").alias("w"))
-
-
-def label_propagation(links: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """Communities by label propagation over weighted undirected links ``(a, b, w)``.
-
-    Every node starts in its own community.  In each round a random half of the nodes
-    adopt the label carrying the most link weight among their neighbours, if it carries
-    more than their own (ties to the smallest label); moving only half keeps neighbours from
-    swapping labels for ever.  Rounds end when no node would move.
-    Returns ``(node, community)``.
-    """
-    links = cut(links)
-    labels = checkpoint_step(links.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")))
-    for step in range(max_iter):
-        votes = (links.join(labels.withColumnRenamed("node", "b"), "b")
-                 .groupBy(F.col("a").alias("node"), "label").agg(F.sum("w").alias("w")))
-        best = votes.groupBy("node").agg(F.min(F.struct((-F.col("w")).alias("nw"), "label")).alias("best"))
-        own = votes.select("node", "label", F.col("w").alias("own"))
-        wish = checkpoint_step(labels.join(best, "node").join(own, ["node", "label"], "left")
-                               .select("node", "label", F.when(-F.col("best.nw") > F.coalesce("own", F.lit(0.0)), F.col("best.label")).alias("next")))
-        if wish.filter(F.col("next").isNotNull()).isEmpty():
-            return labels.withColumnRenamed("label", "community")
-        moves = F.pmod(F.xxhash64("node", F.lit(step)), F.lit(2)) == 0
-        labels = wish.select("node", F.when(moves, F.coalesce("next", "label")).otherwise(F.col("label")).alias("label"))
-    raise RuntimeError(f"communities did not settle in {max_iter} rounds")

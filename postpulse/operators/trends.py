@@ -148,9 +148,10 @@ def _all_user_hours(posts: DataFrame) -> DataFrame:
 def user_counts(posts: DataFrame, size_hours: int = 12) -> DataFrame:
     """Posts per author in each sliding window starting on an hour from the origin on.
 
-    The origin is the hour of the earliest timed post, authored or not.
+    The origin is the hour of the earliest timed post, authored or not.  The hourly counts are
+    stored, so that the posts are scanned once for them and the origin.
     """
-    return user_counts_from_hours(_all_user_hours(posts), size_hours)
+    return user_counts_from_hours(cut(_all_user_hours(posts)), size_hours)
 
 
 def user_counts_from_hours(hourly_all: DataFrame, size_hours: int = 12) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from postpulse.functions.time import floor_day, floor_hour
-
+from postpulse.operators.materialize import cut
 
 
 def hours(n: int) -> Column:
@@ -68,9 +68,12 @@ def posts_per_hour(timed: DataFrame) -> DataFrame:
 
 
 def posts_per_sliding_window(timed: DataFrame, size_hours: int = 12) -> DataFrame:
-    """Posts per sliding window starting on each hour from the origin hour on."""
-    hourly = with_hour(timed).groupBy("window_start").agg(F.count(F.lit(1)).alias("n"))
-    return (spread_to_sliding(hourly, origin_hour(timed), size_hours)
+    """Posts per sliding window starting on each hour from the origin hour on.
+
+    The hourly counts are stored, so that the posts are scanned once for them and the origin.
+    """
+    hourly = cut(with_hour(timed).groupBy("window_start").agg(F.count(F.lit(1)).alias("n")))
+    return (spread_to_sliding(hourly, hourly.agg(F.min("window_start")).scalar(), size_hours)
             .groupBy("window_start", "window_end").agg(F.sum("n").alias("n")))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.operators import graph
+from postpulse.operators import communities, graph
 from postpulse.operators.enrich import hashtags_of
 from postpulse.plans.archive_reports import archive
 
@@ -29,7 +29,7 @@ def hashtag_cooccurrence_components(spark: SparkSession, base: str) -> DataFrame
 
 
 def mention_communities(spark: SparkSession, base: str) -> DataFrame:
-    """Communities of accounts that mention one another, by label propagation."""
-    labels = graph.label_propagation(graph.mention_links(archive(spark, base)))
+    """Communities of accounts that mention one another, by modularity."""
+    labels = communities.communities(graph.mention_links(archive(spark, base)))
     sizes = labels.groupBy("community").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "community").select(F.col("node").alias("username"), "community", "size")

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from postpulse.operators import graph, sketches
+from postpulse.operators import communities, graph, sketches
 
 T0 = dt.datetime(2024, 3, 4)
 
@@ -128,12 +128,23 @@ def test_connected_components_match_union_find(spark):
     assert got == want
 
 
-def test_label_propagation_finds_two_cliques(spark):
+def test_communities_are_the_two_cliques(spark):
     links = [(a, b, 1.0) for group in (["a1", "a2", "a3", "a4"], ["b1", "b2", "b3"])
              for a in group for b in group if a != b]
     links.append(("a1", "b1", 0.1))
     links.append(("b1", "a1", 0.1))
     df = spark.createDataFrame(links, "a string, b string, w double")
-    got = {r["node"]: r["community"] for r in graph.label_propagation(df).collect()}
-    assert len({got[x] for x in ("a1", "a2", "a3", "a4")}) == 1
-    assert len({got[x] for x in ("b1", "b2", "b3")}) == 1
+    got = {r["node"]: r["community"] for r in communities.communities(df).collect()}
+    assert got == {n: n[0] + "1" for n in ("a1", "a2", "a3", "a4", "b1", "b2", "b3")}
+    assert communities.communities(df.filter("false")).count() == 0
+
+
+def test_communities_of_planted_groups(spark):
+    """Eight groups of 25 accounts, most of whose links stay inside: all but a few accounts are placed with their group."""
+    rnd = random.Random(2)
+    pairs = {(a, b if rnd.random() < 0.85 else rnd.randrange(200)) for a in range(200) for b in rnd.sample(range(a // 25 * 25, a // 25 * 25 + 25), 8)}
+    links = [(f"n{x:03}", f"n{y:03}", 1.0) for a, b in pairs if a != b for x, y in ((a, b), (b, a))]
+    df = spark.createDataFrame(links, "a string, b string, w double").groupBy("a", "b").agg(F.sum("w").alias("w"))
+    got = {int(r["node"][1:]): r["community"] for r in communities.communities(df).collect()}
+    groups = [Counter(got[a] for a in range(g * 25, g * 25 + 25)).most_common(1)[0] for g in range(8)]
+    assert len({name for name, _ in groups}) == 8 and sum(n for _, n in groups) >= 190
