@@ -98,6 +98,15 @@ def test_long_phrases_are_compared_in_full(spark, posts_from):
     assert {r["item"]: r["named"] for r in phrases.posts_naming(posts, listed).collect()} == {"a": 2, "b": 3, "c": 2}
 
 
+def test_runs_of_words_are_built_without_a_search_per_word(spark, posts_from):
+    """A text's words are laid side by side once; a function called for every word and run takes many times as long."""
+    posts = posts_from([{"id": 1, "text": "one two, three  four"}, {"id": 2, "text": "...two, three"}, {"id": 3, "text": "four "}])
+    listed = spark.createDataFrame([("a", "two, three"), ("b", "four"), ("c", "one two, three four")], "item string, phrase string")
+    named = phrases.posts_naming(posts, listed)
+    assert {r["item"]: r["named"] for r in named.collect()} == {"a": 2, "b": 2, "c": 1}
+    assert "lambda" not in named._jdf.queryExecution().toString()
+
+
 def test_the_last_value_of_a_repeated_key_counts(spark):
     # Made-up lines whose objects repeat a key.
     lines = ['{"id":1,"text":"a","x":1,"x":2}', '{"id":1,"text":"a","text":"b"}', '{"id":1,"id":"one","text":"a"}']
