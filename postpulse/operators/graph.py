@@ -93,5 +93,5 @@ def mention_links(raw: DataFrame) -> DataFrame:
     pairs = (raw.filter(F.col("user.screen_name").isNotNull())
              .select(F.col("user.screen_name").alias("a"), F.explode(mentions_of()).alias("b"))
              .filter(F.col("a") != F.col("b")))
-    both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    return both.groupBy("a", "b").agg(F.count(F.lit(1)).cast("double").alias("w"))
+    both = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    return pairs.select(F.inline(both)).groupBy("a", "b").agg(F.count(F.lit(1)).cast("double").alias("w"))

@@ -148,3 +148,15 @@ def test_communities_of_planted_groups(spark):
     got = {int(r["node"][1:]): r["community"] for r in communities.communities(df).collect()}
     groups = [Counter(got[a] for a in range(g * 25, g * 25 + 25)).most_common(1)[0] for g in range(8)]
     assert len({name for name, _ in groups}) == 8 and sum(n for _, n in groups) >= 190
+
+
+def test_rounds_of_communities_move_numbers_and_write_once(spark, monkeypatch):
+    """A round writes one table, which holds no names: on large graphs the rounds take nearly all of the time."""
+    steps, step = [], communities.checkpoint_step
+    monkeypatch.setattr(communities, "checkpoint_step", lambda df: steps.append(dict(df.dtypes)) or step(df))
+    links = [(a, b, 1.0) for group in (["a1", "a2", "a3", "a4"], ["b1", "b2", "b3"]) for a in group for b in group if a != b]
+    df = spark.createDataFrame([*links, ("a1", "b1", 0.1), ("b1", "a1", 0.1)], "a string, b string, w double")
+    got = {r["node"]: r["community"] for r in communities.communities(df).collect()}
+    assert got == {n: n[0] + "1" for n in ("a1", "a2", "a3", "a4", "b1", "b2", "b3")}
+    assert not any("string" in kinds.values() for kinds in steps)
+    assert sum("next" in kinds for kinds in steps) >= len(steps) - 4
